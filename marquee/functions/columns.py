@@ -39,7 +39,7 @@ def millis_to_instant(millis: Column | str) -> Column:
 
 def wall_time(instant: Column | str, zone: str = CATALOGUE_ZONE) -> Column:
     """An instant as wall-clock time (timestamp_ntz) in ``zone``, whatever the session zone."""
-    return F.convert_timezone(F.lit(zone), col_of(instant))
+    return F.convert_timezone(None, F.lit(zone), col_of(instant))
 
 
 def audit_stamp(zone: str = CATALOGUE_ZONE, clock: Column | None = None) -> Column:
