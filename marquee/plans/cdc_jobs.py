@@ -163,3 +163,82 @@ def parse_ledger(ledger: DataFrame) -> DataFrame:
 def topic_partition_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ledger's keys parsed at the last hyphen."""
     return parse_ledger(read_table(spark, data_dir, "offset_ledger"))
+
+
+# -- the replication as a stream ----------------------------------------------------------------
+
+def stored_ledger(spark: SparkSession, data_dir: str, group_id: str = "cdc-replicator") -> DataFrame:
+    """Offsets stored by earlier runs of the replication, as ``topic, partition, until_offset``."""
+    parsed = parse_ledger(read_table(spark, data_dir, "offset_ledger"))
+    return (parsed.where((F.col("group_id") == group_id) & F.col("topic").isNotNull()
+                         & F.col("until_offset").isNotNull())
+            .select("topic", "partition", "until_offset"))
+
+
+def run_replication(spark: SparkSession, data_dir: str, seed_ledger: DataFrame | None = None):
+    """Replicate the stored change topics with a Structured Streaming query; returns the job."""
+    from marquee.session import work_dir
+    from marquee.sources import topic_file_stream
+    from marquee.streaming.cdc import CdcReplication
+    from marquee.streaming.runners import start_stream
+
+    root = work_dir(spark, "cdc_replication")
+    job = CdcReplication(spark, f"{root}/state", seed_ledger=seed_ledger)
+    source = topic_file_stream(spark, data_dir, f"{CHANGE_TOPICS}.parquet")
+    query = start_stream(source, job, f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return job
+
+
+def cdc_replication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole replication job; reports stored rows, accepted and rejected records per table."""
+    return run_replication(spark, data_dir).summary(spark)
+
+
+def offset_ledger_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger the replication leaves: exclusive end offset per topic-partition."""
+    job = run_replication(spark, data_dir)
+    return job.ledger(spark).select("group_id", "topic_partition", "until_offset")
+
+
+def rate_limited_ingest(spark: SparkSession, data_dir: str, cap: int = 80 * 6,
+                        interval_seconds: float = 6.0) -> DataFrame:
+    """Consume the change topics in 6-second batches of at most ``cap`` offsets per partition."""
+    from marquee.session import work_dir
+    from marquee.streaming.cdc import CdcReplication
+    from marquee.streaming.runners import replay_log
+
+    root = work_dir(spark, "rate_limited_ingest")
+    job = CdcReplication(spark, f"{root}/state")
+    log = spark.read.parquet(f"{data_dir.rstrip('/')}/{CHANGE_TOPICS}.parquet")
+    replay_log(spark, log, job, cap=cap, interval_seconds=interval_seconds)
+    return job.progress(spark).select("batch_id", "topic", "partition", "records", "first_offset",
+                                      "last_offset")
+
+
+def partitions_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (change_log(spark, data_dir).groupBy("topic", "partition")
+            .agg(F.min("offset").alias("earliest")))
+
+
+def offset_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starting offset of every topic-partition: the stored one, or NULL for the earliest."""
+    seed = stored_ledger(spark, data_dir)
+    return (partitions_present(spark, data_dir).join(seed, ["topic", "partition"], "left")
+            .select("topic", "partition", F.col("until_offset").alias("start_offset"),
+                    F.col("until_offset").isNotNull().alias("from_ledger")))
+
+
+def cdc_resume_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart the replication from the stored ledger and report what the resumed run read."""
+    seed = stored_ledger(spark, data_dir)
+    job = run_replication(spark, data_dir, seed_ledger=seed)
+    read = (job.progress(spark).groupBy("topic", "partition")
+            .agg(F.sum("records").alias("records_read"), F.max("last_offset").alias("last_read")))
+    report = partitions_present(spark, data_dir).join(seed, ["topic", "partition"], "left") \
+        .join(read, ["topic", "partition"], "left")
+    start = F.coalesce(F.col("until_offset"), F.col("earliest"))
+    return report.select("topic", "partition", start.alias("start_offset"),
+                         F.col("until_offset").isNotNull().alias("from_ledger"),
+                         F.coalesce(F.col("records_read"), F.lit(0)).cast("bigint").alias("records_read"),
+                         F.coalesce(F.col("last_read") + 1, start).alias("until_offset"))
