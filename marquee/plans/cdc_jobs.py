@@ -172,7 +172,7 @@ def stored_ledger(spark: SparkSession, data_dir: str, group_id: str = "cdc-repli
     parsed = parse_ledger(read_table(spark, data_dir, "offset_ledger"))
     return (parsed.where((F.col("group_id") == group_id) & F.col("topic").isNotNull()
                          & F.col("until_offset").isNotNull())
-            .select("topic", "partition", "until_offset"))
+            .groupBy("topic", "partition").agg(F.max("until_offset").alias("until_offset")))
 
 
 def run_replication(spark: SparkSession, data_dir: str, seed_ledger: DataFrame | None = None):

@@ -1,0 +1,5 @@
+-- Comments and (exact) distinct commenters per movie; the query estimates the second.
+SELECT movieid, count(*) AS comments, count(DISTINCT user_name) AS commenters
+FROM short_comments
+WHERE movieid IS NOT NULL
+GROUP BY movieid
