@@ -57,12 +57,13 @@ def document_count(docs: DataFrame, doc: list[str]) -> int:
 def tfidf(tf: DataFrame, n_docs: int, doc: list[str]) -> DataFrame:
     """Adds ``df`` (documents containing the term) and the smoothed TF-IDF ``score``.
 
-    ``df`` is a grouped count joined back on the term; adaptive execution
-    splits the join partitions of very common terms.
+    ``df`` is a count over the term of the already aggregated term counts
+    (one row per document and term), so the texts are tokenized once and a
+    common term's partition holds one row per document, not per occurrence.
     """
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = F.count(F.lit(1)).over(Window.partitionBy("term"))
     idf = F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)) + 1
-    return (tf.join(df, "term")
+    return (tf.withColumn("df", df)
             .select(*doc, "term", "tf", "df", F.round(F.col("tf") * idf, 6).alias("score")))
 
 
