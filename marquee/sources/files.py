@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_SEPARATOR = "---==---"
+# A path segment naming a movie: "<digits>.txt" or "movieid=<digits>".
+MOVIE_SEGMENT = r"(?:^|/)(?:movieid=)?([0-9]{5,})(?:\.txt)?(?:/|$)"
 
 
 def review_file_stream(spark: SparkSession, folder: str, separator: str = RECORD_SEPARATOR,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """``path, movieid, record`` for each record of each new file in ``folder``.
 
-    The movie id is the file name's first run of five or more digits.
+    The movie id is the path segment that names it: ``<movieid>.txt`` as
+    the crawler writes, or a ``movieid=<movieid>`` folder.
     """
     reader = spark.readStream.option("lineSep", separator)
     if max_files_per_trigger:
@@ -30,10 +33,19 @@ def read_review_files(spark: SparkSession, folder: str, separator: str = RECORD_
     return _records(spark.read.option("lineSep", separator).text(folder))
 
 
+def write_review_files(records: DataFrame, folder: str, separator: str = RECORD_SEPARATOR) -> None:
+    """Write ``movieid, record`` rows as text files, one folder per movie, records ended by ``separator``.
+
+    Each task writes its own file into every movie folder it holds, so a
+    movie with a third of all reviews is still written in parallel.
+    """
+    (records.select("movieid", "record")
+     .write.mode("overwrite").partitionBy("movieid").option("lineSep", separator).text(folder))
+
+
 def _records(lines: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     return (lines.select(path.alias("path"),
-                         F.regexp_substr(F.element_at(F.split(path, "/"), -1), F.lit("[0-9]{5,}"))
-                         .alias("movieid"),
+                         F.nullif(F.regexp_extract(path, MOVIE_SEGMENT, 1), F.lit("")).alias("movieid"),
                          F.col("value").alias("record"))
             .where(F.length(F.regexp_replace("record", r"[\x00-\x20]", "")) > 0))

@@ -106,7 +106,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, *, topics: list[st
 
 
 def publish_to_topic(records: DataFrame, topic: str, *, bootstrap_servers: str | None = None,
-                     folder: str | None = None, checkpoint: str):
+                     folder: str | None = None, checkpoint: str, available_now: bool = False):
     """Start a stream that forwards ``key, value`` records to a topic.
 
     With ``bootstrap_servers`` the records go to the broker; otherwise they
@@ -114,8 +114,11 @@ def publish_to_topic(records: DataFrame, topic: str, *, bootstrap_servers: str |
     """
     out = records.withColumn("topic", F.lit(topic))
     if bootstrap_servers:
-        return (out.select("key", "value", "topic").writeStream.format("kafka")
-                .option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("checkpointLocation", checkpoint).start())
-    return (out.writeStream.format("parquet").option("path", folder)
-            .option("checkpointLocation", checkpoint).start())
+        writer = (out.select("key", "value", "topic").writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers))
+    else:
+        writer = out.writeStream.format("parquet").option("path", folder)
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
