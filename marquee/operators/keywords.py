@@ -114,6 +114,37 @@ def movie_keywords_from_both(spark: SparkSession, review_store: DataFrame, short
     return with_source(keywords(spark, texts, ["movieid"], user_terms, stop_terms, k, n_docs), "join")
 
 
+def all_movie_keywords(spark: SparkSession, review_store: DataFrame, short_comments: DataFrame,
+                       user_terms: DataFrame, stop_terms: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The three variants (review, comment, join) as one DataFrame, each scored within its own input.
+
+    Reviews and comments are tokenized and counted once; the joined variant
+    sums the two count tables for movies that have both.  Because the three
+    branches share the same count subplans, Spark reuses their shuffles
+    within one action instead of tokenizing the texts again.
+    """
+    reviews = review_texts(review_store)
+    comments = comment_texts(short_comments)
+    stops = stop_list(stop_terms)
+    tf_r = term_frequencies(remove_stopwords(tokenize(spark, reviews, user_terms, keep=("movieid",)), stops),
+                            ["movieid"])
+    tf_c = term_frequencies(remove_stopwords(tokenize(spark, comments, user_terms, keep=("movieid",)), stops),
+                            ["movieid"])
+    both = reviews.select("movieid").distinct().join(comments.select("movieid").distinct(), "movieid")
+    tf_j = (tf_r.unionByName(tf_c).join(both, "movieid", "left_semi")
+            .groupBy("movieid", "term").agg(F.sum("tf").cast("long").alias("tf")))
+    counts = [(tf_r, document_count(reviews, ["movieid"]), "review"),
+              (tf_c, document_count(comments, ["movieid"]), "comment"),
+              (tf_j, both.count(), "join")]
+    out = None
+    for tf, n, source in counts:
+        ranked = top_k(tfidf(tf, n, ["movieid"]), ["movieid"], k)
+        part = with_source(ranked.select("movieid", F.col("rank").cast("int").alias("rank"), "term", "score"),
+                           source)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def titled_scores(spark: SparkSession, review_store: DataFrame, user_terms: DataFrame,
                   stop_terms: DataFrame, title_weight: int = TITLE_WEIGHT) -> DataFrame:
     """TF-IDF where a review's first line (its title) counts ``title_weight`` times."""

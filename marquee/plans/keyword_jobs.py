@@ -70,9 +70,10 @@ def movie_keywords_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_movie_keywords(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """The whole keyword job: three variants appended to one Parquet folder."""
-    for variant in (movie_keywords_reviews, movie_keywords_comments, movie_keywords_joined):
-        variant(spark, data_dir).write.mode("append").parquet(out_dir)
+    """The whole keyword job: the three variants appended to one Parquet folder in one write."""
+    store, comments, user_terms, stop_terms = _tables(
+        spark, data_dir, "review_store", "short_comments", "user_terms", "stop_terms")
+    kw.all_movie_keywords(spark, store, comments, user_terms, stop_terms).write.mode("append").parquet(out_dir)
 
 
 def movie_keywords_all(spark: SparkSession, data_dir: str) -> DataFrame:

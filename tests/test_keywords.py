@@ -175,3 +175,12 @@ def test_titled_scores_weight_the_title(spark):
     rows = {(r.movieid, r.term): r for r in kw.titled_scores(spark, store, users, stops).collect()}
     assert rows[("7", "title")].tf == 5 and rows[("7", "words")].tf == 6 and rows[("7", "body")].tf == 1
     assert rows[("7", "words")].df == 1
+
+
+def test_combined_job_equals_the_three_variants(spark, odd):
+    combined = sorted(map(tuple, keyword_jobs.movie_keywords_all(spark, odd).collect()))
+    separate = []
+    for variant in (keyword_jobs.movie_keywords_reviews, keyword_jobs.movie_keywords_comments,
+                    keyword_jobs.movie_keywords_joined):
+        separate += [tuple(r) for r in variant(spark, odd).collect()]
+    assert combined == sorted(separate)
