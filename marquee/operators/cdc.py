@@ -14,8 +14,6 @@ until the per-key aggregation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +30,7 @@ REJECTS = "rejects"
 # Reasons a record cannot be stored, in the order they are checked.
 REASONS = ("bad_json", "no_table", "name_clash", "null_key", "key_range", "negative_key", "too_long")
 
-_ENVELOPE = "schema struct<name:string>, payload string, _corrupt_record string"
-_EVENT = "before string, after string, source struct<db:string, table:string>, op string, ts_ms long"
+_ENVELOPE = "schema struct<name:string>, payload map<string,string>, _corrupt_record string"
 
 
 def topic_database(topic: Column | str = "topic") -> tuple[Column, Column]:
@@ -55,13 +52,23 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
     return records.where(F.col("value").isNotNull())
 
 
-def _lookup_map() -> Column:
-    """``table|normalised field`` -> column name, for the loose field binding."""
-    pairs = []
+def _table_lookup(target: Column) -> Column:
+    """For the record's table: normalised field name -> (column name, text limit).
+
+    One small literal map per table, chosen by the table name, so binding a
+    field is one short lookup that also yields its length limit.
+    """
+    choice = None
     for spec in SPECS.values():
-        for name in spec.names:
-            pairs += [F.lit(f"{spec.name}|{normalise(name)}"), F.lit(name)]
-    return F.create_map(*pairs)
+        pairs = []
+        for c in spec.columns:
+            pairs += [F.lit(normalise(c.name)),
+                      F.struct(F.lit(c.name).alias("name"),
+                               F.lit(c.limit if c.kind == "text" else None).cast("int").alias("limit"))]
+        table_map = F.create_map(*pairs)
+        choice = F.when(target == spec.name, table_map) if choice is None else \
+            choice.when(target == spec.name, table_map)
+    return choice
 
 
 def computed_once(df: DataFrame, **cols: Column) -> DataFrame:
@@ -79,43 +86,53 @@ def classify_changes(records: DataFrame, tables: list[str] | None = None) -> Dat
     Adds ``value_text, table_name, payload, ok, is_full, op, source_db,
     source_table, ts_ms, after, deleted, target, fields, clash, id_text,
     id_key, reason, accepted``.
+
+    Each message is parsed once, with its payload read straight into a
+    text map; only full events parse their (small) ``after`` and ``source``
+    objects again.  ``payload`` as JSON text is a separate expression that
+    Spark prunes when a caller does not select it.
     """
     tables = tables or TABLE_NAMES
     text = utf8_text("value")
     df = computed_once(records, value_text=text,
                        _env=F.from_json(text, _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"}))
+    df = df.drop(*[c for c in ("key", "value") if c in records.columns])
     ok = F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
     name = F.col("_env.schema.name")
+    pm = F.col("_env.payload")
+    is_full = (ok & F.coalesce(name.endswith(".Envelope"), F.lit(False))
+               & F.try_element_at(pm, F.lit("op")).isNotNull()
+               & F.try_element_at(pm, F.lit("source")).isNotNull())
     df = df.select("*", ok.alias("ok"),
                    F.when(ok, F.try_element_at(F.split(name, "[.]"), F.lit(-2))).alias("table_name"),
-                   F.when(ok, F.col("_env.payload")).alias("payload"),
-                   F.coalesce(name.endswith(".Envelope"), F.lit(False)).alias("_envelope"))
-    df = computed_once(df, _ev=F.from_json("payload", _EVENT))
-    is_full = (F.col("ok") & F.col("_envelope")
-               & F.col("_ev.op").isNotNull() & F.col("_ev.source").isNotNull())
-    df = df.select("*", is_full.alias("is_full"))
+                   F.when(ok, F.get_json_object("value_text", "$.payload")).alias("payload"),
+                   is_full.alias("is_full"))
+    source = F.from_json(F.try_element_at(pm, F.lit("source")), "db string, `table` string")
+    df = computed_once(df, _src=F.when(F.col("is_full"), source))
     df = df.select("*",
-                   F.when(F.col("is_full"), F.col("_ev.op")).alias("op"),
-                   F.when(F.col("is_full"), F.col("_ev.source.db")).alias("source_db"),
-                   F.when(F.col("is_full"), F.col("_ev.source.table")).alias("source_table"),
-                   F.when(F.col("is_full"), F.col("_ev.ts_ms")).alias("ts_ms"),
-                   F.when(F.col("is_full"), F.col("_ev.after")).alias("after"),
+                   F.when(F.col("is_full"), F.try_element_at(pm, F.lit("op"))).alias("op"),
+                   F.col("_src.db").alias("source_db"),
+                   F.col("_src.table").alias("source_table"),
+                   F.when(F.col("is_full"), F.try_element_at(pm, F.lit("ts_ms")).try_cast("bigint")).alias("ts_ms"),
+                   F.when(F.col("is_full"), F.try_element_at(pm, F.lit("after"))).alias("after"),
                    F.when(F.col("ok") & F.col("table_name").isin(tables), F.col("table_name"))
                    .otherwise(F.lit(REJECTS)).alias("target"))
     df = df.withColumn("deleted", F.col("is_full") & (F.col("op") == "d"))
-    image = F.when(F.col("is_full"), F.col("after")).otherwise(F.col("payload"))
-    raw = F.from_json(image, "map<string,string>")
-    lookup = _lookup_map()
+    raw = F.when(F.col("is_full"), F.from_json(F.col("after"), "map<string,string>")).otherwise(pm)
+    lookup = _table_lookup(F.col("target"))
     bound = F.filter(
         F.transform(F.map_entries(raw), lambda e: F.struct(
-            F.try_element_at(lookup, F.concat(F.col("target"), F.lit("|"),
-                                              F.lower(F.replace(e["key"], F.lit("_"), F.lit("")))))
-            .alias("key"), e["value"].alias("value"))),
-        lambda x: x["key"].isNotNull())
+            F.try_element_at(lookup, F.lower(F.replace(e["key"], F.lit("_"), F.lit("")))).alias("c"),
+            e["value"].alias("value"))),
+        lambda x: x["c"].isNotNull())
     df = computed_once(df, _bound=F.when(F.col("target") != REJECTS, bound))
-    clash = F.size("_bound") != F.size(F.array_distinct(F.transform("_bound", lambda x: x["key"])))
-    df = df.select("*", F.coalesce(clash, F.lit(False)).alias("clash"))
-    df = computed_once(df, fields=F.when(~F.col("clash"), F.map_from_entries("_bound")))
+    names = F.transform("_bound", lambda x: x["c"]["name"])
+    clash = F.size("_bound") != F.size(F.array_distinct(names))
+    too_long = F.exists("_bound", lambda x: F.coalesce(F.length(x["value"]) > x["c"]["limit"], F.lit(False)))
+    df = df.select("*", F.coalesce(clash, F.lit(False)).alias("clash"),
+                   F.coalesce(too_long, F.lit(False)).alias("_too_long"))
+    df = computed_once(df, fields=F.when(~F.col("clash"), F.map_from_arrays(
+        names, F.transform("_bound", lambda x: x["value"]))))
     df = df.select("*", F.try_element_at(F.col("fields"), F.lit("id")).alias("id_text"))
     int_key = F.col("id_text").rlike("^-?[0-9]+$") & \
         F.col("id_text").try_cast("bigint").between(INT_MIN, INT_MAX)
@@ -126,24 +143,13 @@ def classify_changes(records: DataFrame, tables: list[str] | None = None) -> Dat
               .when(F.col("id_text").isNull(), F.lit("null_key"))
               .when(~text_key & ~int_key, F.lit("key_range"))
               .when((F.col("target") == "tbl") & (F.col("id_text").try_cast("bigint") < 0), F.lit("negative_key"))
-              .when(_too_long(), F.lit("too_long")))
+              .when(F.col("_too_long"), F.lit("too_long")))
     df = computed_once(df, reason=reason)
     df = df.select("*", F.when(F.col("reason").isNull(),
                                F.when(text_key, F.col("id_text"))
                                .otherwise(F.col("id_text").try_cast("int").cast("string"))).alias("id_key"),
                    F.col("reason").isNull().alias("accepted"))
-    return df.drop("_env", "_ev", "_bound", "_envelope")
-
-
-def _too_long() -> Column:
-    """A bound text field longer (in characters) than its column's limit."""
-    per_table = F.lit(False)
-    for spec in SPECS.values():
-        over = reduce(lambda a, b: a | b,
-                      [F.coalesce(F.length(F.try_element_at(F.col("fields"), F.lit(c))) > n, F.lit(False))
-                       for c, n in spec.text_limits()], F.lit(False))
-        per_table = F.when(F.col("target") == spec.name, over).otherwise(per_table)
-    return per_table
+    return df.drop("_env", "_src", "_bound", "_too_long")
 
 
 def typed_columns(spec: TableSpec, zone: str = CATALOGUE_ZONE, clock: Column | None = None) -> list[Column]:
