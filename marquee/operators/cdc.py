@@ -52,23 +52,21 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
     return records.where(F.col("value").isNotNull())
 
 
-def _table_lookup(target: Column) -> Column:
+def _table_lookup(target: str = "target") -> Column:
     """For the record's table: normalised field name -> (column name, text limit).
 
     One small literal map per table, chosen by the table name, so binding a
-    field is one short lookup that also yields its length limit.
+    field is one short lookup that also yields its length limit.  The
+    expression is written as SQL so building it is a single call.
     """
-    choice = None
+    branches = []
     for spec in SPECS.values():
         pairs = []
         for c in spec.columns:
-            pairs += [F.lit(normalise(c.name)),
-                      F.struct(F.lit(c.name).alias("name"),
-                               F.lit(c.limit if c.kind == "text" else None).cast("int").alias("limit"))]
-        table_map = F.create_map(*pairs)
-        choice = F.when(target == spec.name, table_map) if choice is None else \
-            choice.when(target == spec.name, table_map)
-    return choice
+            limit = str(c.limit) if c.kind == "text" and c.limit else "CAST(NULL AS INT)"
+            pairs.append(f"'{normalise(c.name)}', named_struct('name', '{c.name}', 'limit', {limit})")
+        branches.append(f"WHEN '{spec.name}' THEN map({', '.join(pairs)})")
+    return F.expr(f"CASE {target} {' '.join(branches)} END")
 
 
 def computed_once(df: DataFrame, **cols: Column) -> DataFrame:
@@ -119,7 +117,7 @@ def classify_changes(records: DataFrame, tables: list[str] | None = None) -> Dat
                    .otherwise(F.lit(REJECTS)).alias("target"))
     df = df.withColumn("deleted", F.col("is_full") & (F.col("op") == "d"))
     raw = F.when(F.col("is_full"), F.from_json(F.col("after"), "map<string,string>")).otherwise(pm)
-    lookup = _table_lookup(F.col("target"))
+    lookup = _table_lookup("target")
     bound = F.filter(
         F.transform(F.map_entries(raw), lambda e: F.struct(
             F.try_element_at(lookup, F.lower(F.replace(e["key"], F.lit("_"), F.lit("")))).alias("c"),

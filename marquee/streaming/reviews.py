@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import reviews as rv
 from marquee.session import SMALL_TABLE_ROWS
+from marquee.streaming.offsets import OffsetBook
 from marquee.streaming.store import ensure_store, latest_rows, read_store, write_batch
 
 WINDOW = "18 seconds"
@@ -58,10 +59,13 @@ class ReviewIngest:
                              ("progress", _PROGRESS), ("ledger", _LEDGER)):
             ensure_store(spark, f"{root}/{name}", schema)
         self.started = datetime.now(timezone.utc).replace(tzinfo=None)
+        self.offsets = OffsetBook(OffsetBook.rows_of(
+            read_store(spark, f"{root}/ledger").groupBy("topic", "partition")
+            .agg(F.max("until_offset").alias("until_offset"))))
 
     def committed_offsets(self, spark: SparkSession) -> DataFrame:
-        return (read_store(spark, f"{self.root}/ledger").groupBy("topic", "partition")
-                .agg(F.max("until_offset").alias("until_offset")))
+        """Committed end offsets per partition, from the driver-side book."""
+        return self.offsets.frame(spark)
 
     def next_batch_id(self, spark: SparkSession) -> int:
         last = read_store(spark, f"{self.root}/progress").agg(F.max("batch_id")).first()[0]
@@ -71,7 +75,7 @@ class ReviewIngest:
         began = time.monotonic()
         spark = batch.sparkSession
         committed = self.committed_offsets(spark)
-        side = F.broadcast(committed) if committed.count() <= SMALL_TABLE_ROWS else committed
+        side = F.broadcast(committed) if len(self.offsets) <= SMALL_TABLE_ROWS else committed
         records = (batch.dropDuplicates(["topic", "partition", "offset"])
                    .join(side, ["topic", "partition"], "left")
                    .where(F.col("offset") >= F.coalesce(F.col("until_offset"), F.lit(-1)))
@@ -81,6 +85,7 @@ class ReviewIngest:
             if input_rows == 0:
                 if range_ends is not None:
                     write_batch(range_ends, f"{self.root}/ledger", batch_id)
+                    self.offsets.advance(OffsetBook.rows_of(range_ends))
                 return
             parsed = rv.parse_feed(records, self.fmt).persist()
             good = rv.accepted(parsed)
@@ -101,8 +106,9 @@ class ReviewIngest:
             duration = int((time.monotonic() - began) * 1000)
             progress = spark.createDataFrame([(batch_id, input_rows, stored, duration)], _PROGRESS)
             write_batch(progress, f"{self.root}/progress", batch_id)
-            write_batch(ends.select("topic", "partition", F.col("until_offset").cast("bigint")),
-                        f"{self.root}/ledger", batch_id)
+            ends = ends.select("topic", "partition", F.col("until_offset").cast("bigint"))
+            write_batch(ends, f"{self.root}/ledger", batch_id)
+            self.offsets.advance(OffsetBook.rows_of(ends))
             parsed.unpersist()
         finally:
             records.unpersist()

@@ -159,3 +159,16 @@ def test_batch_queries_on_the_stored_log(spark, tiny):
         if table in ("doulist", "tbl", "movie_essay"):
             assert row.stored_rows == cdc_jobs.final_table(spark, tiny, table).count()
     assert summary["steaming_record"].stored_rows == 0
+
+
+def test_compaction_keeps_the_state_and_later_batches_apply(spark):
+    root = tempfile.mkdtemp(prefix="cdc-")
+    job = CdcReplication(spark, f"{root}/state")
+    replay_log(spark, records_df(spark, RECORDS[:8]), job, cap=4)
+    before = _state(job, spark)
+    job.compact(spark)
+    assert _state(job, spark) == before
+    replay_log(spark, records_df(spark), job, cap=4)
+    fresh = CdcReplication(spark, tempfile.mkdtemp(prefix="cdc-") + "/state")
+    replay_log(spark, records_df(spark), fresh)
+    assert _state(job, spark) == _state(fresh, spark)
