@@ -118,3 +118,21 @@ TABLE_NAMES = list(SPECS)
 def normalise(name: str) -> str:
     """Loose field-name form: lower case without underscores (``IMDb_url`` -> ``imdburl``)."""
     return name.lower().replace("_", "")
+
+
+_SQL_TYPES = {"int": "INT", "long": "BIGINT", "double": "DOUBLE", "text": "STRING", "epoch_day": "DATE",
+              "epoch_millis": "TIMESTAMP_NTZ", "stamp": "TIMESTAMP_NTZ", "unset": "TIMESTAMP_NTZ"}
+
+
+def table_ddl(spec: TableSpec, location: str, prefix: str = "") -> str:
+    """``CREATE TABLE`` statement for a replicated table stored as Parquet at ``location``."""
+    cols = ", ".join(f"`{c.name}` {_SQL_TYPES[c.kind]}" for c in spec.columns)
+    return (f"CREATE TABLE IF NOT EXISTS {prefix}{spec.name} ({cols}) USING parquet "
+            f"LOCATION '{location.rstrip('/')}/{spec.name}'")
+
+
+def create_tables(spark, location: str, prefix: str = "") -> list[str]:
+    """Register the eight replicated tables in the session catalog; returns their names."""
+    for spec in SPECS.values():
+        spark.sql(table_ddl(spec, location, prefix))
+    return [f"{prefix}{name}" for name in SPECS]
