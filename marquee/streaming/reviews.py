@@ -29,13 +29,14 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import reviews as rv
 from marquee.session import SMALL_TABLE_ROWS
 from marquee.streaming.offsets import OffsetBook
-from marquee.streaming.store import ensure_store, latest_rows, read_store, write_batch
+from marquee.streaming.store import SEED_BATCH, ensure_store, latest_rows, read_store, write_batch
 
 WINDOW = "18 seconds"
 
@@ -58,6 +59,9 @@ class ReviewIngest:
         for name, schema in (("kv", _KV), ("rejected", _REJECTED), ("windows", _WINDOWS),
                              ("progress", _PROGRESS), ("ledger", _LEDGER)):
             ensure_store(spark, f"{root}/{name}", schema)
+        for name, schema in (("kv", _KV), ("windows", _WINDOWS)):
+            ensure_store(spark, f"{root}/snapshots/{name}", schema, partition="upto")
+        self._snapshot = {name: self._newest_snapshot(spark, name) for name in ("kv", "windows")}
         self.started = datetime.now(timezone.utc).replace(tzinfo=None)
         self.offsets = OffsetBook(OffsetBook.rows_of(
             read_store(spark, f"{root}/ledger").groupBy("topic", "partition")
@@ -114,16 +118,44 @@ class ReviewIngest:
             records.unpersist()
 
     # -- reading the state ---------------------------------------------------------------------
+    def _newest_snapshot(self, spark: SparkSession, name: str) -> int:
+        try:
+            snapshots = spark.read.parquet(f"{self.root}/snapshots/{name}")
+        except AnalysisException:
+            return SEED_BATCH
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        return SEED_BATCH if upto is None else int(upto)
+
+    def _rows(self, spark: SparkSession, name: str, cols: list[str]) -> DataFrame:
+        """The newest snapshot of a store and every batch written after it."""
+        upto = self._snapshot[name]
+        snapshot = read_store(spark, f"{self.root}/snapshots/{name}", partition="upto") \
+            .where(F.col("upto") == upto)
+        later = read_store(spark, f"{self.root}/{name}").where(F.col("batch_id") > upto)
+        return snapshot.select(*cols).unionByName(later.select(*cols))
+
+    def _kv_latest(self, spark: SparkSession) -> DataFrame:
+        cols = ["row_key", "movieid", "reviewid", "content", "_partition", "_offset", "_pos"]
+        return latest_rows(self._rows(spark, "kv", cols), ["row_key"], ["_partition", "_offset", "_pos"], cols)
+
     def kv_table(self, spark: SparkSession) -> DataFrame:
-        rows = read_store(spark, f"{self.root}/kv")
-        return latest_rows(rows, ["row_key"], ["_partition", "_offset", "_pos"],
-                           ["row_key", "movieid", "reviewid", "content"])
+        return self._kv_latest(spark).select("row_key", "movieid", "reviewid", "content")
 
     def window_counts(self, spark: SparkSession) -> DataFrame:
-        return (read_store(spark, f"{self.root}/windows")
-                .groupBy("movieid", "window_start", "window_end")
+        rows = self._rows(spark, "windows", ["movieid", "window_start", "window_end", "reviews"])
+        return (rows.groupBy("movieid", "window_start", "window_end")
                 .agg(F.sum("reviews").cast("bigint").alias("reviews")))
 
+    def compact(self, spark: SparkSession) -> int:
+        """Snapshot the review table and window counts as of the last batch; returns that batch id."""
+        upto = self.next_batch_id(spark) - 1
+        for name, state in (("kv", self._kv_latest), ("windows", self.window_counts)):
+            if self._snapshot[name] >= upto:
+                continue
+            write_batch(state(spark), f"{self.root}/snapshots/{name}", upto, partition="upto")
+            self._snapshot[name] = upto
+        return upto
+
     def window_statistics(self, spark: SparkSession) -> DataFrame:
         return rv.window_stat_rows(self.window_counts(spark))
 

@@ -136,3 +136,20 @@ def test_comment_date_percentiles_within_error(spark, odd):
             target, slack = math.ceil(q * n), 0.01 * n + 1
             allowed = {dates[i - 1] for i in range(1, n + 1) if abs(i - target) <= slack}
             assert value in allowed
+
+
+def test_ingest_compaction_and_restart(spark):
+    from marquee.streaming.reviews import ReviewIngest
+    from marquee.streaming.runners import replay_log
+    msgs = [piece("1234567", str(i % 3), f"text {i} " * 12) for i in range(7)]
+    log = feed_df(spark, msgs)
+    root = tempfile.mkdtemp(prefix="ingest-")
+    job = ReviewIngest(spark, root)
+    replay_log(spark, log, job, cap=2, max_batches=2)
+    job.compact(spark)
+    job = ReviewIngest(spark, root)
+    replay_log(spark, log, job, cap=2)
+    table = {r.row_key: r.content for r in job.kv_table(spark).collect()}
+    assert table == {"1234567-0": ("text 6 " * 12).strip(), "1234567-1": ("text 4 " * 12).strip(),
+                     "1234567-2": ("text 5 " * 12).strip()}
+    assert sum(r.reviews for r in job.window_counts(spark).collect()) == 7
