@@ -36,8 +36,8 @@ def related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doulist_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per curated list: memberships, movies, their mean rating, and the list's name and counter."""
-    return cat.doulist_statistics(cdc_jobs.upsert_doulist_movie_detail(spark, data_dir),
-                                  cdc_jobs.upsert_doulist(spark, data_dir), _movies(spark, data_dir))
+    t = cdc_jobs.final_tables(spark, data_dir, ["doulist_movie_detail", "doulist", "movie_detail"])
+    return cat.doulist_statistics(t["doulist_movie_detail"], t["doulist"], cat.movie_rows(t["movie_detail"]))
 
 
 def paid_reviewer_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +47,10 @@ def paid_reviewer_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per movie across reviews, comments, lists, critics and ratings."""
+    t = cdc_jobs.final_tables(spark, data_dir, ["doulist_movie_detail", "film_critics", "movie_detail"])
     return cat.movie_features(kv_table_scan(read_table(spark, data_dir, "review_store")),
                               read_table(spark, data_dir, "short_comments"),
-                              cdc_jobs.upsert_doulist_movie_detail(spark, data_dir),
-                              cdc_jobs.upsert_film_critics(spark, data_dir), _movies(spark, data_dir))
+                              t["doulist_movie_detail"], t["film_critics"], cat.movie_rows(t["movie_detail"]))
 
 
 def approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:

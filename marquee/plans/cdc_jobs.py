@@ -96,6 +96,23 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "offset", "changes")
 
 
+def final_tables(spark: SparkSession, data_dir: str, tables: list[str]) -> dict[str, DataFrame]:
+    """Final state of several replicated tables from one pass over the change log.
+
+    The winners of every table are written once, partitioned by table, to a
+    new folder under the shared root; each table is then read back with
+    partition pruning, so the log is parsed once however many tables a job
+    needs.
+    """
+    from marquee.session import work_dir
+
+    path = work_dir(spark, "final_tables") + "/winners"
+    (winners(spark, data_dir).where(F.col("table_name").isin(tables))
+     .write.partitionBy("table_name").parquet(path))
+    stored = spark.read.parquet(path)
+    return {t: cdc.typed_table(stored, SPECS[t]) for t in tables}
+
+
 def final_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Final state of one replicated table, last write wins."""
     return cdc.typed_table(winners(spark, data_dir), SPECS[table])
