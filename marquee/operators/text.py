@@ -35,8 +35,8 @@ MIN_TERM_CHARS = 2
 MAX_DICTIONARY_TERMS = 2_000_000
 
 
-def segment(text: str, dictionary: frozenset[str], longest: int) -> list[str]:
-    """Terms of one text, in emission order (see the module rules)."""
+def _scan(text: str, longest_at) -> list[str]:
+    """The tokenizing scan; ``longest_at(run, i, pos)`` gives the dictionary match size at a Han position."""
     out: list[str] = []
     for m in _RUNS.finditer(text.lower()):
         latin = m.group(2)
@@ -44,14 +44,10 @@ def segment(text: str, dictionary: frozenset[str], longest: int) -> list[str]:
             if len(latin) >= MIN_TERM_CHARS:
                 out.append(latin)
             continue
-        run = m.group(1)
+        run, start = m.group(1), m.start(1)
         n, i = len(run), 0
         while i < n:
-            hit = 0
-            for size in range(min(longest, n - i), 0, -1):
-                if run[i:i + size] in dictionary:
-                    hit = size
-                    break
+            hit = longest_at(run, i, start + i)
             if hit:
                 if hit >= MIN_TERM_CHARS:
                     out.append(run[i:i + hit])
@@ -63,27 +59,53 @@ def segment(text: str, dictionary: frozenset[str], longest: int) -> list[str]:
     return out
 
 
+def segment(text: str, dictionary: frozenset[str], longest: int) -> list[str]:
+    """Terms of one text, in emission order (see the module rules)."""
+    def longest_at(run, i, pos):
+        for size in range(min(longest, len(run) - i), 0, -1):
+            if run[i:i + size] in dictionary:
+                return size
+        return 0
+    return _scan(text, longest_at)
+
+
+def segment_with_matches(text: str, matches: dict[int, int]) -> list[str]:
+    """Terms of one text given the longest dictionary match size at each Han position."""
+    return _scan(text, lambda run, i, pos: matches.get(pos, 0))
+
+
+def han_candidates(text: str, longest: int) -> list[tuple[int, int, str]]:
+    """``(position, size, substring)`` for every substring of a Han run up to ``longest`` characters."""
+    out = []
+    for m in _RUNS.finditer(text.lower()):
+        run = m.group(1)
+        if run is None:
+            continue
+        start, n = m.start(1), len(run)
+        for i in range(n):
+            for size in range(1, min(longest, n - i) + 1):
+                out.append((start + i, size, run[i:i + size]))
+    return out
+
+
 def dictionary_terms(user_terms: DataFrame) -> DataFrame:
     """Dictionary entries trimmed and lower-cased, blanks dropped, each once."""
     return (user_terms.select(F.lower(F.trim(F.col("term"))).alias("term"))
             .where(F.length("term") > 0).distinct())
 
 
-def _broadcast_dictionary(spark: SparkSession, user_terms: DataFrame | None):
-    if user_terms is None:
+def _broadcast_dictionary(spark: SparkSession, terms: DataFrame | None):
+    if terms is None:
         return spark.sparkContext.broadcast((frozenset(), 0))
-    terms = dictionary_terms(user_terms)
-    n = terms.count()
-    if n > MAX_DICTIONARY_TERMS:
-        raise ValueError(f"user dictionary has {n} terms; at most {MAX_DICTIONARY_TERMS} are supported")
     words = frozenset(r.term for r in terms.toLocalIterator())
     longest = max((len(w) for w in words), default=0)
     return spark.sparkContext.broadcast((words, longest))
 
 
 def term_array(spark: SparkSession, text: Column, user_terms: DataFrame | None = None) -> Column:
-    """Array of the terms of ``text`` (NULL text gives an empty array)."""
-    shared = _broadcast_dictionary(spark, user_terms)
+    """Array of the terms of ``text`` with a broadcast dictionary (NULL text gives an empty array)."""
+    terms = dictionary_terms(user_terms) if user_terms is not None else None
+    shared = _broadcast_dictionary(spark, terms)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def terms_of(texts: pd.Series) -> pd.Series:
@@ -93,6 +115,48 @@ def term_array(spark: SparkSession, text: Column, user_terms: DataFrame | None =
     return terms_of(text)
 
 
+_CANDIDATES = T.ArrayType(T.StructType([T.StructField("pos", T.IntegerType()),
+                                        T.StructField("size", T.IntegerType()),
+                                        T.StructField("sub", T.StringType())]))
+
+
+def _tokenize_with_join(spark: SparkSession, texts: DataFrame, terms: DataFrame, text_col: str,
+                        keep: tuple[str, ...]) -> DataFrame:
+    """Tokenizing for dictionaries too large to broadcast.
+
+    Every substring of every Han run (up to the longest dictionary term) is
+    joined with the dictionary in a shuffle join; the longest match per
+    position is gathered per text (bounded by the text's length) and the
+    scan then reads those matches.  Texts are written once with an id so
+    the id survives recomputation.
+    """
+    from marquee.session import work_dir
+
+    longest = terms.agg(F.max(F.length("term"))).first()[0] or 0
+    path = work_dir(spark, "tokenize") + "/texts"
+    texts.select(*keep, F.col(text_col).alias("_text")) \
+        .withColumn("_tid", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+
+    @F.pandas_udf(_CANDIDATES)
+    def candidates(values: pd.Series) -> pd.Series:
+        return values.map(lambda t: [{"pos": p, "size": z, "sub": u} for p, z, u in han_candidates(t, longest)]
+                          if isinstance(t, str) else [])
+
+    cands = stored.select("_tid", F.inline(candidates("_text")))
+    hits = (cands.join(terms.withColumnRenamed("term", "sub"), "sub")
+            .groupBy("_tid", "pos").agg(F.max("size").alias("size"))
+            .groupBy("_tid").agg(F.map_from_entries(F.collect_list(F.struct("pos", "size"))).alias("_hits")))
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def terms_of(values: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([segment_with_matches(t, dict(h) if h is not None else {}) if isinstance(t, str) else []
+                          for t, h in zip(values, found)])
+
+    return (stored.join(hits, "_tid", "left")
+            .select(*keep, F.posexplode(terms_of("_text", "_hits")).alias("pos", "term")))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a small input at least one partition per core before Python work.
 
@@ -103,8 +167,17 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, texts: DataFrame, user_terms: DataFrame | None = None,
-             text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per term: the ``keep`` columns, ``pos`` (0-based emission order) and ``term``."""
+             text_col: str = "text", keep: tuple[str, ...] = (),
+             max_broadcast_terms: int = MAX_DICTIONARY_TERMS) -> DataFrame:
+    """One row per term: the ``keep`` columns, ``pos`` (0-based emission order) and ``term``.
+
+    A dictionary of at most ``max_broadcast_terms`` entries is broadcast;
+    a larger one is matched with a shuffle join instead.
+    """
+    if user_terms is not None:
+        terms = dictionary_terms(user_terms)
+        if terms.count() > max_broadcast_terms:
+            return _tokenize_with_join(spark, spread(texts), terms, text_col, keep)
     return (spread(texts).select(*keep, F.posexplode(term_array(spark, F.col(text_col), user_terms))
                          .alias("pos", "term")))
 

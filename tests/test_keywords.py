@@ -184,3 +184,12 @@ def test_combined_job_equals_the_three_variants(spark, odd):
                     keyword_jobs.movie_keywords_joined):
         separate += [tuple(r) for r in variant(spark, odd).collect()]
     assert combined == sorted(separate)
+
+
+def test_large_dictionary_path_matches_the_broadcast_path(spark, tiny):
+    from marquee.operators.text import tokenize
+    texts = kw.review_texts(spark.read.parquet(f"{tiny}/review_store.parquet"))
+    terms = spark.read.parquet(f"{tiny}/user_terms.parquet")
+    broadcast = tokenize(spark, texts, terms, keep=("row_key",)).collect()
+    joined = tokenize(spark, texts, terms, keep=("row_key",), max_broadcast_terms=10).collect()
+    assert sorted(map(tuple, joined)) == sorted(map(tuple, broadcast))
