@@ -5,7 +5,8 @@ membership pattern, the set of sources they belong to.  Each pattern then sends
 tokens to the quotas of its sources: a first pass over its documents is free
 and every further pass costs more, so the flow repeats text only where a quota
 cannot be met otherwise.  The flow says how many tokens each pattern gives.
-Documents are taken in the order of a seeded hash until that number is reached.
+Documents are taken in the order of a seeded hash, in slices of the hash range,
+as long as they fit into that number.
 
 Only the pattern sums reach the driver.  Their number depends on how sources
 overlap, not on how many documents there are.
@@ -16,7 +17,8 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import stored
@@ -130,24 +132,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, p
     targets = source_targets(totals, weights, share, passes)
     given = route(sums, targets, passes)
 
-    rows = [(list(p), totals[p[0]], float(targets[p[0]]), given[p] // size if size else 0, given[p] % size if size else 0)
-            for p, size in sums.items()]
+    rows = [(i, list(p), totals[p[0]], float(targets[p[0]]), *(divmod(given[p], size) if size else (0, 0)))
+            for i, (p, size) in enumerate(sums.items())]
     plan = sized.sparkSession.createDataFrame(
-        rows, "pattern array<string>, source_size long, target double, whole long, rest long")
-    # A part of a pass is a run of slices from the start of the hash range, and one more that fits the rest best.
-    running = Window.partitionBy("pattern").orderBy("slice")
-    slices = (sized.groupBy("pattern", "slice").agg(F.sum("size").alias("words"))
-              .withColumn("upto", F.sum("words").over(running)).join(F.broadcast(plan.select("pattern", "rest")), "pattern"))
-    within = F.col("upto") <= F.col("rest")
-    run = slices.groupBy("pattern").agg(F.coalesce(F.max(F.when(within, F.col("slice"))), F.lit(-1)).alias("last"),
-                                        F.coalesce(F.max(F.when(within, F.col("upto"))), F.lit(0)).alias("reached"))
-    missing = F.col("rest") - F.col("reached")
-    extra = (slices.join(run, "pattern").where(F.col("slice") > F.col("last"))
-             .select("pattern", "slice", F.abs(F.col("words") - missing).alias("gap"), missing.alias("missing"))
-             .where("gap < missing").groupBy("pattern").agg(F.min(F.struct("gap", "slice")).getField("slice").alias("extra")))
-    ends = F.broadcast(plan.join(run, "pattern").join(extra, "pattern", "left"))  # a row per pattern, as the driver held
-    repeats = F.col("whole") + F.when((F.col("slice") <= F.col("last")) | (F.col("slice") == F.col("extra")), 1).otherwise(0)
-    return (sized.join(ends, "pattern")
-            .withColumn("repeats", repeats.cast("int"))
+        rows, "pattern_id int, pattern array<string>, source_size long, target double, whole long, rest long")
+    plan = F.broadcast(plan)  # a row per pattern, as the driver has just held
+
+    def fill(slices: pd.DataFrame) -> pd.DataFrame:
+        """Slices of one pattern, in hash order, that still fit into its part of a pass."""
+        left, taken = int(slices["rest"].iloc[0]), []
+        for words in slices["words"]:
+            taken.append(words <= left)
+            left -= words * taken[-1]
+        return slices[taken][["pattern_id", "slice"]]
+
+    chosen = (sized.groupBy("pattern", "slice").agg(F.sum("size").alias("words")).join(plan, "pattern")
+              .groupBy("pattern_id").applyInPandas(lambda g: fill(g.sort_values("slice")), "pattern_id int, slice long")
+              .withColumn("more", F.lit(1)))
+    return (sized.join(plan, "pattern").join(chosen, ["pattern_id", "slice"], "left")
+            .withColumn("repeats", (F.col("whole") + F.coalesce("more", F.lit(0))).cast("int"))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"),
                     "repeats"))
