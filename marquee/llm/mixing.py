@@ -153,3 +153,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, p
             .withColumn("repeats", (F.col("whole") + F.coalesce("more", F.lit(0))).cast("int"))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"),
                     "repeats"))
+
+
+def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """Rows of ``docs`` as often as ``mix``, a result of :func:`mix_sources`, uses them; unused ones go."""
+    times = mix.where("repeats > 0").groupBy("doc_id").agg(F.max("repeats").alias("_times"))
+    return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select(docs.columns))
