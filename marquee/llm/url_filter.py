@@ -67,7 +67,7 @@ def train_url_model(labelled: DataFrame, penalty: float = 0.01) -> PipelineModel
     """Fit the regression on ``url`` and ``unwanted`` (1 or 0); other labels are ignored."""
     parts = (labelled.where(F.col("unwanted").isin(0, 1))
              .select(host_of("url").alias("host"), path_of("url").alias("path"), F.col("unwanted").cast("double"))
-             .select("unwanted", ngrams("host", "path").alias("_ngrams")))
+             .select("unwanted", ngrams("host", "path").alias("_ngrams")).coalesce(1))  # one small table, many passes
     hashed = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="_ngrams", outputCol="_features")
     regression = LogisticRegression(featuresCol="_features", labelCol="unwanted", probabilityCol="_probability",
                                     rawPredictionCol="_raw", predictionCol="_prediction", regParam=penalty,
