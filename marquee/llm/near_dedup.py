@@ -15,6 +15,11 @@
    smallest id can have missed a link.  They are compared with all others of
    the bucket that are in other groups, and the grouping is repeated.
 
+Before pairs are verified, parity sketches rule most of them out.  A set's sketch
+has one bit per residue of its hashes, which tells whether their number is odd.
+Two sketches never differ in more bits than their sets differ in elements, so
+this drops no pair that is similar enough.
+
 No pair is left out but those that share no band at all.  With the default 25
 bands of 5, that chance is 0.00005 for a pair at similarity 0.8 and falls
 quickly above it.
@@ -23,16 +28,19 @@ quickly above it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import stored
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+PARITY_BITS = 2048
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -93,8 +101,21 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """For each residue of the hashes, whether an odd number of elements has it, as 64-bit words."""
+    counts = np.bincount((elements & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """False only if the sets of two structs ``size, parity`` must differ in too many elements."""
+    differ = reduce(add, (F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i))))
+                          for i in range(PARITY_BITS // 64)))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """Set size, a 128-bit key of the whole set, and band keys of every document."""
+    """Set size, a 128-bit key of the whole set, its parity sketch, and band keys of every document."""
 
     def sign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,13 +124,13 @@ def signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
                 elements = shingle_set(text, words)
                 key = xxhash.xxh3_128_digest(elements.tobytes())
                 keys = band_keys(super_minhash(elements, bands * rows), bands) if len(elements) else None
-                out.append((len(elements), key, keys))
-            size, key, keys = zip(*out) if out else ((), (), ())
+                out.append((len(elements), key, parity_sketch(elements), keys))
+            size, key, parity, keys = zip(*out) if out else ((), (), (), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": size, "set_key": key,
-                                "bands": keys})
+                                "parity": parity, "bands": keys})
 
     return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+        sign, "doc_id long, n_shingles long, set_key binary, parity array<long>, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -176,29 +197,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     copies = stored(known.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                     .where("first < last").select("set_key", "first"), "equal-sets")
     folded = (known.join(copies, "set_key", "left").where("first is null or first = doc_id")
-              .select(F.col("doc_id").alias("id"), F.col("n_shingles").cast("int").alias("size"),
-                      F.explode("bands").alias("bucket")))
+              .select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")))
     centres = folded.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
     shared = stored(folded.join(centres.drop("last"), "bucket"), "buckets")
 
-    def close(a: str, b: str):  # sets of too different a size cannot be similar enough
-        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    def of(name: str) -> DataFrame:  # size and sketch of the document in column ``name``
+        return known.select(F.col("doc_id").alias(name), F.struct(F.col("n_shingles").alias("size"), "parity").alias(f"{name}_set"))
 
-    sizes = signed.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("centre_size"))
-    first_pairs = (shared.where("id <> centre").select("id", "size", "centre").distinct()
-                   .join(sizes.withColumnRenamed("doc_id", "centre"), "centre").where(close("size", "centre_size"))
+    first_pairs = (shared.where("id <> centre").select("id", "centre").distinct().join(of("id"), "id").join(of("centre"), "centre")
+                   .where(may_be_similar("id_set", "centre_set", percent))
                    .select(F.col("centre").alias("a"), F.col("id").alias("b")))
     links = verified(first_pairs, docs, words, percent)
     found = groups(links)
 
     roots = shared.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
     centre_roots = found.select(F.col("id").alias("centre"), F.col("root").alias("centre_root"))
-    placed = stored(roots.join(centre_roots, "centre", "left")
-                    .withColumn("outside", F.col("root") != F.coalesce("centre_root", "centre")), "placed")
-    out, rest = placed.where("outside").alias("o"), placed.where("id <> centre").alias("r")
-    missed = (out.join(rest, F.expr("o.bucket = r.bucket and o.root <> r.root and (not r.outside or o.id < r.id)"))
-              .where(close("o.size", "r.size"))
-              .select(F.least("o.id", "r.id").alias("a"), F.greatest("o.id", "r.id").alias("b")))
+    placed = (roots.join(centre_roots, "centre", "left")
+              .withColumn("outside", F.col("root") != F.coalesce("centre_root", "centre")))
+    open_buckets = placed.where("outside").select("bucket").distinct()
+    placed = stored(placed.where("id <> centre").join(open_buckets, "bucket", "left_semi").join(of("id"), "id"), "placed")
+    missed = (placed.where("outside").alias("o").join(placed.alias("r"), F.expr(
+        "o.bucket = r.bucket and o.root <> r.root and (not r.outside or o.id < r.id)")
+        & may_be_similar("o.id_set", "r.id_set", percent))
+        .select(F.least("o.id", "r.id").alias("a"), F.greatest("o.id", "r.id").alias("b")))
     more = verified(missed, docs, words, percent)
     if not more.isEmpty():
         found = groups(links.union(more))
