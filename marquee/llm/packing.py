@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -25,6 +26,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_tokens long")
@@ -50,18 +52,33 @@ class WordTokens:
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        # The tokenizer's model reads bytes written as characters; this is how it writes the letters of _WORD.
+        written = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: written.pre_tokenize_str(chr(c))[0][0] for c in range(0x61, 0x100) if chr(c).isalpha()}
 
     def _learn(self, words: set[str]) -> None:
         if len(self.words) + len(words) > self.max_words:
             self.words = {}
         if len(self.parts) > self.max_words:
             self.parts = {}
-        split = {w: (m[1].lower(), m[2]) if (m := _WORD.fullmatch(w)) else (w, "") for w in words}
-        new = list({p for pair in split.values() for p in pair if p and p not in self.parts})
+        parts, other, model = self.parts, set(), self.tokenizer.model
+        split = {}
+        for word in words:
+            if m := _WORD.fullmatch(word):
+                head, tail = split[word] = m[1].lower(), m[2]
+                if head not in parts:  # letters alone go straight to the model, which is all that is left to do
+                    ids = [t.id for t in model.tokenize(head.translate(self.letters))]
+                    parts[head] = struct.pack(f"<{len(ids)}I", *ids)
+                if tail and tail not in parts:
+                    other.add(tail)
+            else:
+                split[word] = word, ""
+                other.add(word)
+        new = list(other)
         for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
+            parts[part] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
         for word, (head, tail) in split.items():
-            self.words[word] = self.parts[head] + (self.parts[tail] if tail else b"")
+            self.words[word] = parts[head] + parts[tail] if tail else parts[head]
 
     def ids(self, text: str) -> bytes:
         words = [w for w in _SPACE.split(text) if w] if _SEPARATOR.search(text) else text.split()
