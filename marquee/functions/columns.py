@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # Zone the catalogue stores its write stamps and statistics bounds in.
 CATALOGUE_ZONE = "Asia/Shanghai"
 
+# Days and milliseconds since 1970 that dates and timestamps can hold, from year 1 to year 9999.
+DAY_MIN, DAY_MAX = -719_162, 2_932_896
+MILLIS_MIN, MILLIS_MAX = DAY_MIN * 86_400_000, (DAY_MAX + 1) * 86_400_000 - 1
+
 # Signed 32-bit range of the catalogue's integer keys.
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -28,13 +32,13 @@ def utf8_text(binary: Column | str) -> Column:
 def epoch_day_to_date(days: Column | str) -> Column:
     """Days since 1970-01-01 (number or numeric text) to a date; unparseable values give NULL."""
     n = col_of(days).try_cast("int")
-    return F.when(n.between(-3_000_000, 3_000_000), F.date_from_unix_date(n))
+    return F.when(n.between(DAY_MIN, DAY_MAX), F.date_from_unix_date(n))
 
 
 def millis_to_instant(millis: Column | str) -> Column:
     """Epoch milliseconds to a timestamp instant; unparseable values give NULL."""
     n = col_of(millis).try_cast("bigint")
-    return F.when(n.between(-(10 ** 14), 10 ** 14), F.timestamp_millis(n))
+    return F.when(n.between(MILLIS_MIN, MILLIS_MAX), F.timestamp_millis(n))
 
 
 def wall_time(instant: Column | str, zone: str = CATALOGUE_ZONE) -> Column:
@@ -85,7 +89,7 @@ def split_topic_partition(key: Column | str) -> tuple[Column, Column]:
 
 def trim_control(text: Column | str) -> Column:
     """Trim every character from U+0000 to U+0020 at both ends (Spark's trim keeps newlines)."""
-    return F.regexp_replace(col_of(text), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(col_of(text), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def digit_run(text: Column | str, min_len: int = 5) -> Column:

@@ -52,6 +52,17 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
     return records.where(F.col("value").isNotNull())
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one valid JSON value.
+
+    The parser stops after the first value and ignores what follows.  Inside
+    an array and inside an object, whatever may follow breaks at least one.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def _table_lookup(target: str = "target") -> Column:
     """For the record's table: normalised field name -> (column name, text limit).
 
@@ -92,11 +103,11 @@ def classify_changes(records: DataFrame, tables: list[str] | None = None) -> Dat
     """
     tables = tables or TABLE_NAMES
     text = utf8_text("value")
-    df = computed_once(records, value_text=text,
+    df = computed_once(records, value_text=text, valid=is_json(text),
                        _env=F.from_json(text, _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"}))
     df = df.drop(*[c for c in ("key", "value") if c in records.columns])
-    ok = F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
-    name = F.col("_env.schema.name")
+    ok = F.col("valid")
+    name = F.coalesce("_env.schema.name", F.when(ok, F.get_json_object("value_text", "$.schema.name")))
     pm = F.col("_env.payload")
     is_full = (ok & F.coalesce(name.endswith(".Envelope"), F.lit(False))
                & F.try_element_at(pm, F.lit("op")).isNotNull()
@@ -132,7 +143,7 @@ def classify_changes(records: DataFrame, tables: list[str] | None = None) -> Dat
     df = computed_once(df, fields=F.when(~F.col("clash"), F.map_from_arrays(
         names, F.transform("_bound", lambda x: x["value"]))))
     df = df.select("*", F.try_element_at(F.col("fields"), F.lit("id")).alias("id_text"))
-    int_key = F.col("id_text").rlike("^-?[0-9]+$") & \
+    int_key = F.col("id_text").rlike(r"^-?[0-9]+\z") & \
         F.col("id_text").try_cast("bigint").between(INT_MIN, INT_MAX)
     text_key = F.col("target") == "steaming_record"
     reason = (F.when(~F.col("ok"), F.lit("bad_json"))
@@ -147,7 +158,7 @@ def classify_changes(records: DataFrame, tables: list[str] | None = None) -> Dat
                                F.when(text_key, F.col("id_text"))
                                .otherwise(F.col("id_text").try_cast("int").cast("string"))).alias("id_key"),
                    F.col("reason").isNull().alias("accepted"))
-    return df.drop("_env", "_src", "_bound", "_too_long")
+    return df.drop("_env", "_src", "_bound", "_too_long", "valid")
 
 
 def typed_columns(spec: TableSpec, zone: str = CATALOGUE_ZONE, clock: Column | None = None) -> list[Column]:

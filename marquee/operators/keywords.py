@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import row_key_movieid
 from marquee.operators.text import remove_stopwords, stop_list, tokenize
+from marquee.session import stored
 
 DEFAULT_K = 20
 TITLE_WEIGHT = 5
@@ -57,13 +58,14 @@ def document_count(docs: DataFrame, doc: list[str]) -> int:
 def tfidf(tf: DataFrame, n_docs: int, doc: list[str]) -> DataFrame:
     """Adds ``df`` (documents containing the term) and the smoothed TF-IDF ``score``.
 
-    ``df`` is a count over the term of the already aggregated term counts
-    (one row per document and term), so the texts are tokenized once and a
-    common term's partition holds one row per document, not per occurrence.
+    The term counts are stored first, so the texts are tokenized once.  ``df``
+    is then an aggregate that is combined before its shuffle and joined back,
+    so a term that every document has is not gathered in one task.
     """
-    df = F.count(F.lit(1)).over(Window.partitionBy("term"))
+    tf = stored(tf, "term_counts")
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)) + 1
-    return (tf.withColumn("df", df)
+    return (tf.join(df, "term")
             .select(*doc, "term", "tf", "df", F.round(F.col("tf") * idf, 6).alias("score")))
 
 
@@ -118,10 +120,9 @@ def all_movie_keywords(spark: SparkSession, review_store: DataFrame, short_comme
                        user_terms: DataFrame, stop_terms: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The three variants (review, comment, join) as one DataFrame, each scored within its own input.
 
-    Reviews and comments are tokenized and counted once; the joined variant
-    sums the two count tables for movies that have both.  Because the three
-    branches share the same count subplans, Spark reuses their shuffles
-    within one action instead of tokenizing the texts again.
+    Reviews and comments are tokenized and counted once, and the counts are
+    stored; the joined variant sums the two count tables for movies that have
+    both.
     """
     reviews = review_texts(review_store)
     comments = comment_texts(short_comments)
@@ -130,6 +131,7 @@ def all_movie_keywords(spark: SparkSession, review_store: DataFrame, short_comme
                             ["movieid"])
     tf_c = term_frequencies(remove_stopwords(tokenize(spark, comments, user_terms, keep=("movieid",)), stops),
                             ["movieid"])
+    tf_r, tf_c = stored(tf_r, "review_counts"), stored(tf_c, "comment_counts")
     both = reviews.select("movieid").distinct().join(comments.select("movieid").distinct(), "movieid")
     tf_j = (tf_r.unionByName(tf_c).join(both, "movieid", "left_semi")
             .groupBy("movieid", "term").agg(F.sum("tf").cast("long").alias("tf")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.catalog import SPECS
 from marquee.functions import fill_null_defaults, split_topic_partition
 from marquee.operators import cdc
+from marquee.session import stored, work_dir
 from marquee.sources import read_table, read_topic_log, topic_source_view
 
 CHANGE_TOPICS = "change_records"
@@ -24,9 +25,19 @@ def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_log(spark, data_dir, CHANGE_TOPICS)
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change topics as delivered; a record that was sent again is there twice."""
+    return read_table(spark, data_dir, CHANGE_TOPICS)
+
+
+def once(rows: DataFrame) -> DataFrame:
+    """One row per record; called after filters and projections, so that no payload is shuffled for it."""
+    return rows.dropDuplicates(TPO)
+
+
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-tombstone change record, parsed and checked."""
-    return cdc.classify_changes(cdc.drop_tombstones(change_log(spark, data_dir)))
+    """Every delivery with a value, parsed and checked."""
+    return cdc.classify_changes(cdc.drop_tombstones(deliveries(spark, data_dir)))
 
 
 def cdc_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,58 +47,59 @@ def cdc_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_table_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the replicated database, minus the excluded tables."""
-    return cdc.table_filter(change_log(spark, data_dir)).select(*TPO)
+    return once(cdc.table_filter(deliveries(spark, data_dir)).select(*TPO))
 
 
 def drop_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with a value; tombstones are dropped before parsing and delete nothing."""
-    return cdc.drop_tombstones(change_log(spark, data_dir)).select(*TPO)
+    return once(cdc.drop_tombstones(deliveries(spark, data_dir)).select(*TPO))
 
 
 def cdc_envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change message's table name and payload text, and whether it is valid JSON."""
-    return classified(spark, data_dir).select(*TPO, "table_name", "payload", "ok")
+    return once(classified(spark, data_dir).select(*TPO, "table_name", "payload", "ok"))
 
 
 def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full change events flattened to operation, source table and new row image."""
-    return (classified(spark, data_dir).where("is_full")
-            .select(*TPO, "op", "source_db", "source_table", "ts_ms", "after"))
+    return once(classified(spark, data_dir).where("is_full")
+                .select(*TPO, "op", "source_db", "source_table", "ts_ms", "after"))
 
 
 def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target table of each record, or the rejects for unknown tables and bad JSON."""
-    return classified(spark, data_dir).select(*TPO, "table_name", "target")
+    return once(classified(spark, data_dir).select(*TPO, "table_name", "target"))
 
 
 def cdc_typed_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each routed row image bound to its table's column names."""
-    return (classified(spark, data_dir)
-            .where((F.col("target") != cdc.REJECTS) & ~F.col("deleted") & ~F.col("clash"))
-            .select(*TPO, F.col("target").alias("table_name"),
-                    F.coalesce("fields", F.create_map().cast("map<string,string>")).alias("fields")))
+    return once(classified(spark, data_dir)
+                .where((F.col("target") != cdc.REJECTS) & ~F.col("deleted") & ~F.col("clash"))
+                .select(*TPO, F.col("target").alias("table_name"),
+                        F.coalesce("fields", F.create_map().cast("map<string,string>")).alias("fields")))
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted or rejected, with the first failed check as the reason."""
-    return (classified(spark, data_dir).where(~F.col("deleted"))
-            .select(*TPO, "table_name", "accepted", "reason"))
+    return once(classified(spark, data_dir).where(~F.col("deleted"))
+                .select(*TPO, "table_name", "accepted", "reason"))
 
 
 def rejects(records: DataFrame) -> DataFrame:
     """Quarantine rows: every filtered, non-deleting record that cannot be stored, with its raw text."""
     c = cdc.classify_changes(cdc.drop_tombstones(cdc.table_filter(records)))
-    return (c.where(~F.col("deleted") & F.col("reason").isNotNull())
-            .select(*TPO, "table_name", "reason", F.col("value_text").alias("raw")))
+    return once(c.where(~F.col("deleted") & F.col("reason").isNotNull())
+                .select(*TPO, "table_name", "reason", F.col("value_text").alias("raw")))
 
 
 def cdc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change records the replication cannot store, with the reason."""
-    return rejects(change_log(spark, data_dir))
+    """Writes the change records that the replication cannot store, with the reason, and reads them back."""
+    return stored(rejects(deliveries(spark, data_dir)), "rejects")
 
 
 def winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.latest_by_key(cdc.candidates(classified(spark, data_dir)))
+    """The latest record of each key, and how many distinct records changed it."""
+    return cdc.latest_by_key(once(cdc.candidates(classified(spark, data_dir)).select(*TPO, "target", "id_key", "fields")))
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +116,6 @@ def final_tables(spark: SparkSession, data_dir: str, tables: list[str]) -> dict[
     partition pruning, so the log is parsed once however many tables a job
     needs.
     """
-    from marquee.session import work_dir
-
     path = work_dir(spark, "final_tables") + "/winners"
     (winners(spark, data_dir).where(F.col("table_name").isin(tables))
      .write.partitionBy("table_name").parquet(path))
@@ -114,59 +124,76 @@ def final_tables(spark: SparkSession, data_dir: str, tables: list[str]) -> dict[
 
 
 def final_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Final state of one replicated table, last write wins."""
-    return cdc.typed_table(winners(spark, data_dir), SPECS[table])
+    """Final state of one replicated table, last write wins.
+
+    A record that was sent again cannot change the winner, so copies need no
+    removal.
+    """
+    rows = classified(spark, data_dir).where(F.col("target") == table)
+    return cdc.typed_table(cdc.latest_by_key(cdc.candidates(rows)), SPECS[table])
+
+
+def upsert_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Write one table's final rows and its rejected records; returns the written table."""
+    root = work_dir(spark, f"upsert_{table}")
+    rows = (classified(spark, data_dir).where((F.col("target") == table) & ~F.col("deleted"))
+            .select(*TPO, "table_name", "target", "id_key", "fields", "accepted", "deleted", "reason", "value_text")).persist()
+    cdc.typed_table(cdc.latest_by_key(cdc.candidates(rows)), SPECS[table]).write.parquet(f"{root}/{table}")
+    (once(rows.where(F.col("reason").isNotNull()).select(*TPO, "table_name", "reason", F.col("value_text").alias("raw")))
+     .write.parquet(f"{root}/rejects"))
+    rows.unpersist()
+    return spark.read.parquet(f"{root}/{table}")
 
 
 def upsert_doulist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated movie lists."""
-    return final_table(spark, data_dir, "doulist")
+    return upsert_table(spark, data_dir, "doulist")
 
 
 def upsert_doulist_movie_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """List-to-movie membership."""
-    return final_table(spark, data_dir, "doulist_movie_detail")
+    return upsert_table(spark, data_dir, "doulist_movie_detail")
 
 
 def upsert_film_critics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-review metadata, ratings and votes."""
-    return final_table(spark, data_dir, "film_critics")
+    return upsert_table(spark, data_dir, "film_critics")
 
 
 def upsert_movie_base_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owner's viewing log."""
-    return final_table(spark, data_dir, "movie_base_info")
+    return upsert_table(spark, data_dir, "movie_base_info")
 
 
 def upsert_movie_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie credits, ratings and related titles."""
-    return final_table(spark, data_dir, "movie_detail")
+    return upsert_table(spark, data_dir, "movie_detail")
 
 
 def upsert_movie_essay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short comments."""
-    return final_table(spark, data_dir, "movie_essay")
+    return upsert_table(spark, data_dir, "movie_essay")
 
 
 def upsert_tbl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title/author table; its key must not be negative."""
-    return final_table(spark, data_dir, "tbl")
+    return upsert_table(spark, data_dir, "tbl")
 
 
 def upsert_stream_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest-statistics rows, keyed by text, bounds in catalogue wall time."""
-    return final_table(spark, data_dir, "steaming_record")
+    return upsert_table(spark, data_dir, "steaming_record")
 
 
 def fill_null_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list table with missing integer counters replaced by -1 (an opt-in rule)."""
-    lists = upsert_doulist(spark, data_dir).select("id", "collect_num", "recommend_num", "movie_num")
+    lists = final_table(spark, data_dir, "doulist").select("id", "collect_num", "recommend_num", "movie_num")
     return fill_null_defaults(lists, ["collect_num", "recommend_num", "movie_num"], -1)
 
 
 def cdc_group_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-tombstone records per target table name (NULL names form one group)."""
-    return (classified(spark, data_dir).groupBy("table_name")
+    return (once(classified(spark, data_dir).select(*TPO, "table_name")).groupBy("table_name")
             .agg(F.count(F.lit(1)).alias("records")))
 
 
@@ -194,14 +221,13 @@ def stored_ledger(spark: SparkSession, data_dir: str, group_id: str = "cdc-repli
 
 def run_replication(spark: SparkSession, data_dir: str, seed_ledger: DataFrame | None = None):
     """Replicate the stored change topics with a Structured Streaming query; returns the job."""
-    from marquee.session import work_dir
-    from marquee.sources import topic_file_stream
+    from marquee.sources import topic_table_stream
     from marquee.streaming.cdc import CdcReplication
     from marquee.streaming.runners import start_stream
 
     root = work_dir(spark, "cdc_replication")
     job = CdcReplication(spark, f"{root}/state", seed_ledger=seed_ledger)
-    source = topic_file_stream(spark, data_dir, f"{CHANGE_TOPICS}.parquet")
+    source = topic_table_stream(spark, data_dir, CHANGE_TOPICS)
     query = start_stream(source, job, f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return job
@@ -221,7 +247,6 @@ def offset_ledger_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_limited_ingest(spark: SparkSession, data_dir: str, cap: int = 80 * 6,
                         interval_seconds: float = 6.0) -> DataFrame:
     """Consume the change topics in 6-second batches of at most ``cap`` offsets per partition."""
-    from marquee.session import work_dir
     from marquee.streaming.cdc import CdcReplication
     from marquee.streaming.runners import replay_log
 
@@ -234,7 +259,7 @@ def rate_limited_ingest(spark: SparkSession, data_dir: str, cap: int = 80 * 6,
 
 
 def partitions_present(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (change_log(spark, data_dir).groupBy("topic", "partition")
+    return (deliveries(spark, data_dir).groupBy("topic", "partition")
             .agg(F.min("offset").alias("earliest")))
 
 

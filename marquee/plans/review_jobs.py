@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import reviews as rv
 from marquee.session import work_dir
-from marquee.sources import read_table, topic_file_stream, topic_source_view
+from marquee.sources import read_table, topic_source_view, topic_table_stream
 from marquee.streaming.reviews import ReviewIngest, windowed_counts_stream
 from marquee.streaming.runners import replay_log, start_stream
 from marquee.streaming.store import latest_rows, read_store, write_batch
@@ -64,7 +64,7 @@ def run_ingest(spark: SparkSession, data_dir: str) -> ReviewIngest:
     """Run the review ingest as a Structured Streaming query over the stored feed."""
     root = work_dir(spark, "review_ingest")
     job = ReviewIngest(spark, f"{root}/state")
-    source = topic_file_stream(spark, data_dir, f"{FEED}.parquet")
+    source = topic_table_stream(spark, data_dir, FEED)
     start_stream(source, job, f"{root}/checkpoint", available_now=True).awaitTermination()
     job.append_run_summary(spark)
     return job
@@ -123,7 +123,7 @@ def windowed_review_counts(spark: SparkSession, data_dir: str, watermark: str =
 
 def _parsed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a stream, parsed; copies are removed by the stateful step."""
-    stream = topic_file_stream(spark, data_dir, f"{FEED}.parquet")
+    stream = topic_table_stream(spark, data_dir, FEED)
     records = (stream.select("topic", "partition", "offset", "timestamp",
                              F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"))
                .where(F.col("value_text").isNotNull() & (F.length("value_text") > 0)))

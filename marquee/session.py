@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Lookup tables below this many rows are broadcast; larger ones take a shuffle join.
 SMALL_TABLE_ROWS = 1_000_000
@@ -58,3 +58,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    The written table cuts the lineage, so work behind it is not repeated and
+    a lost executor costs only the tasks that read the table.
+    """
+    path = work_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_SEPARATOR = "---==---"
-# A path segment naming a movie: "<digits>.txt" or "movieid=<digits>".
-MOVIE_SEGMENT = r"(?:^|/)(?:movieid=)?([0-9]{5,})(?:\.txt)?(?:/|$)"
+# The last path segment naming a movie: "<digits>.txt" or "movieid=<digits>".
+MOVIE_SEGMENT = r"^(?:.*/)?(?:movieid=)?([0-9]{5,})(?:\.txt)?(?:/|\z)"
 
 
 def review_file_stream(spark: SparkSession, folder: str, separator: str = RECORD_SEPARATOR,

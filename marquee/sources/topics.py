@@ -72,30 +72,49 @@ def topic_file_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
     return reader.parquet(folder)
 
 
-def kafka_starting_offsets(ledger_rows: list[tuple[str, int, int]], topics: list[str]) -> str:
+def topic_table_stream(spark: SparkSession, data_dir: str, name: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored topic table as a stream, whether it is one file or a folder of part files.
+
+    The path is given as a pattern that only the table matches, because the
+    stream reader takes a plain path for a folder.
+    """
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(data_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def kafka_starting_offsets(ledger_rows: list[tuple[str, int, int]], partitions: dict[str, int]) -> str:
     """``startingOffsets`` JSON for the Kafka source from stored ledger entries.
 
-    Partitions without an entry start at the earliest offset (``-2``).
+    ``partitions`` holds the number of partitions of every subscribed topic:
+    the source requires all of them.  Those without an entry start at the
+    earliest offset (``-2``).
     """
-    spec: dict[str, dict[str, int]] = {t: {} for t in topics}
+    spec = {t: {str(p): -2 for p in range(n)} for t, n in partitions.items()}
     for topic, partition, offset in ledger_rows:
-        if topic in spec:
+        if str(partition) in spec.get(topic, {}):
             spec[topic][str(partition)] = int(offset)
-    return json.dumps({t: p for t, p in spec.items() if p}) if any(spec.values()) else "earliest"
+    return json.dumps(spec)
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, *, topics: list[str] | None = None,
                  pattern: str | None = None, starting_offsets: str = "earliest",
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+                 max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True) -> DataFrame:
     """The broker's topics as a stream with the same record layout.
 
+    Records that expired before they were read fail the stream, unless
+    ``fail_on_data_loss`` is off.
+
     ``max_offsets_per_trigger`` caps a micro-batch; Spark splits the cap
     across partitions in proportion to their backlog.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
     if pattern:
         reader = reader.option("subscribePattern", pattern)
     else:

@@ -1,6 +1,6 @@
 """The review ingest job.
 
-Per micro-batch: drop records already committed (re-deliveries), parse the
+Per micro-batch: drop records that were read before (re-deliveries), parse the
 feed, write the batch's latest version of each review to the key-value
 table, quarantine rejected pieces with their reason, add the batch's
 per-movie window counts, record the batch's progress, and commit the
@@ -19,6 +19,7 @@ State under ``root``::
     kv/batch_id=N          row_key, movieid, reviewid, content, _partition, _offset, _pos
     rejected/batch_id=N    partition, offset, pos, reason, piece
     windows/batch_id=N     movieid, window_start, window_end, reviews
+    seen/batch_id=N        topic, partition, offset of the records read
     progress/batch_id=N    batch_id, input_rows, stored_reviews, duration_ms
     ledger/batch_id=N      topic, partition, until_offset
     statistics/...         run summary rows (appended)
@@ -34,9 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import reviews as rv
-from marquee.session import SMALL_TABLE_ROWS
-from marquee.streaming.offsets import OffsetBook
-from marquee.streaming.store import SEED_BATCH, ensure_store, latest_rows, read_store, write_batch
+from marquee.streaming.offsets import SEEN, OffsetBook, batch_number, unread_records
+from marquee.streaming.store import SEED_BATCH, ensure_store, is_unwritten, latest_rows, read_store, write_batch
 
 WINDOW = "18 seconds"
 
@@ -44,7 +44,8 @@ _KV = ("row_key string, movieid string, reviewid string, content string, "
        "_partition int, _offset bigint, _pos int")
 _REJECTED = "partition int, offset bigint, pos int, reason string, piece string"
 _WINDOWS = "movieid string, window_start timestamp, window_end timestamp, reviews bigint"
-_PROGRESS = "batch_id bigint, input_rows bigint, stored_reviews bigint, duration_ms bigint"
+_PROGRESS = ("batch_id bigint, input_rows bigint, stored_reviews bigint, duration_ms bigint, "
+             "source string, source_batch bigint")
 _LEDGER = "topic string, partition int, until_offset bigint"
 STATISTICS = ("id string, startTime timestamp_ntz, endTime timestamp_ntz, recordCount bigint, "
               "recordType string, batchRecordId string, createdTime timestamp_ntz, updatedTime timestamp_ntz")
@@ -57,7 +58,7 @@ class ReviewIngest:
                  window: str = WINDOW):
         self.root, self.fmt, self.window = root, fmt, window
         for name, schema in (("kv", _KV), ("rejected", _REJECTED), ("windows", _WINDOWS),
-                             ("progress", _PROGRESS), ("ledger", _LEDGER)):
+                             ("progress", _PROGRESS), ("ledger", _LEDGER), ("seen", SEEN)):
             ensure_store(spark, f"{root}/{name}", schema)
         for name, schema in (("kv", _KV), ("windows", _WINDOWS)):
             ensure_store(spark, f"{root}/snapshots/{name}", schema, partition="upto")
@@ -75,15 +76,15 @@ class ReviewIngest:
         last = read_store(spark, f"{self.root}/progress").agg(F.max("batch_id")).first()[0]
         return 0 if last is None else int(last) + 1
 
-    def process_batch(self, batch: DataFrame, batch_id: int, range_ends: DataFrame | None = None) -> None:
+    def own_batch_id(self, spark: SparkSession, checkpoint: str, stream_batch_id: int) -> int:
+        return batch_number(read_store(spark, f"{self.root}/progress"), checkpoint, stream_batch_id)
+
+    def process_batch(self, batch: DataFrame, batch_id: int, range_ends: DataFrame | None = None,
+                      origin: tuple[str, int] = (None, None)) -> None:
         began = time.monotonic()
         spark = batch.sparkSession
-        committed = self.committed_offsets(spark)
-        side = F.broadcast(committed) if len(self.offsets) <= SMALL_TABLE_ROWS else committed
-        records = (batch.dropDuplicates(["topic", "partition", "offset"])
-                   .join(side, ["topic", "partition"], "left")
-                   .where(F.col("offset") >= F.coalesce(F.col("until_offset"), F.lit(-1)))
-                   .drop("until_offset")).persist()
+        records = unread_records(batch, self.committed_offsets(spark), read_store(spark, f"{self.root}/seen"),
+                                 batch_id).persist()
         try:
             input_rows = records.count()
             if input_rows == 0:
@@ -108,7 +109,8 @@ class ReviewIngest:
             ends = range_ends if range_ends is not None else records.groupBy("topic", "partition") \
                 .agg((F.max("offset") + 1).alias("until_offset"))
             duration = int((time.monotonic() - began) * 1000)
-            progress = spark.createDataFrame([(batch_id, input_rows, stored, duration)], _PROGRESS)
+            progress = spark.createDataFrame([(batch_id, input_rows, stored, duration, *origin)], _PROGRESS)
+            write_batch(records.select("topic", "partition", "offset"), f"{self.root}/seen", batch_id)
             write_batch(progress, f"{self.root}/progress", batch_id)
             ends = ends.select("topic", "partition", F.col("until_offset").cast("bigint"))
             write_batch(ends, f"{self.root}/ledger", batch_id)
@@ -121,7 +123,9 @@ class ReviewIngest:
     def _newest_snapshot(self, spark: SparkSession, name: str) -> int:
         try:
             snapshots = spark.read.parquet(f"{self.root}/snapshots/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_unwritten(error):
+                raise
             return SEED_BATCH
         upto = snapshots.agg(F.max("upto")).first()[0]
         return SEED_BATCH if upto is None else int(upto)
