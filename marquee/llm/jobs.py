@@ -41,8 +41,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The quality model of a corpus, learned without the held-out quarter of its labels."""
-    known = labels.where(~quality.held_out("doc_id")).select("doc_id", "quality")
-    return quality.fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    return quality.fit_quality(docs, labels.where(~quality.held_out("doc_id")))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

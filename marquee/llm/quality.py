@@ -13,6 +13,7 @@ nothing with either dictionary and leaves no difference to read.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,22 +90,25 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
     return np.append(slope, w[-1] - slope @ mean)
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = 3000, dictionary_bytes: int = 65536,
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, dictionary_bytes: int = 65536,
                 block_bytes: int = 2048) -> QualityModel:
-    """Build dictionaries and calibration from rows of ``text`` and ``quality`` (1 good, 0 bad).
+    """Build dictionaries and calibration from documents whose ``quality`` is labelled 1 (good) or 0 (bad).
 
-    At most ``max_rows`` rows of each class are used, chosen by a hash of the
-    text.  Other labels and null texts are ignored.  One half builds the
+    ``docs`` holds ``doc_id`` and ``text``, ``labels`` holds ``doc_id`` and
+    ``quality``.  At most ``max_rows`` labels of each class are used, chosen by a
+    hash of the id, so only that many texts reach the driver.  Other labels and
+    null texts are ignored.  One half builds the
     dictionaries; the other half, unseen by them, fits the curve.  Raises
     ValueError if a class has fewer than ten texts.
     """
-    known = labelled.where(F.col("quality").isin(0, 1) & F.col("text").isNotNull()).select("text", "quality")
-    texts = {}
-    for label in (0, 1):
-        rows = known.where(F.col("quality") == label).orderBy(F.xxhash64("text"), "text").limit(max_rows).collect()
-        texts[label] = [r["text"] for r in rows]
-        if len(rows) < 10:
-            raise ValueError("each class needs at least ten labelled texts")
+    chosen = [labels.where((F.col("quality") == label) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for label in (0, 1)]
+    rows = (docs.select("doc_id", "text").where("text is not null")
+            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect())  # 2 * max_rows ids at most
+    texts = {label: [r["text"] for r in sorted(rows, key=lambda r: zlib.crc32(str(r["doc_id"]).encode()))
+                     if r["quality"] == label] for label in (0, 1)}
+    if min(map(len, texts.values())) < 10:
+        raise ValueError("each class needs at least ten labelled texts")
 
     def dictionary(samples: list[str]) -> bytes:
         blocks = [b for t in samples for b in _blocks(t, block_bytes)]
