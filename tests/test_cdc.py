@@ -172,3 +172,43 @@ def test_compaction_keeps_the_state_and_later_batches_apply(spark):
     fresh = CdcReplication(spark, tempfile.mkdtemp(prefix="cdc-") + "/state")
     replay_log(spark, records_df(spark), fresh)
     assert _state(job, spark) == _state(fresh, spark)
+
+
+def test_stream_reads_folder_tables_in_any_order_and_new_checkpoints_add(spark):
+    from marquee.sources import topic_table_stream
+
+    data, root = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="cdc-")
+    os.mkdir(f"{data}/log.parquet")
+    # later offsets lie in earlier files, and every file is a trigger of its own
+    for i, rows in enumerate((RECORDS[8:], RECORDS[4:8], RECORDS[:4])):
+        _write_log(rows, f"{data}/log.parquet", f"part-{i}.parquet")
+    job = CdcReplication(spark, f"{root}/state")
+    for checkpoint in ("first", "second"):  # the second reads everything again over the kept state
+        source = topic_table_stream(spark, data, "log", max_files_per_trigger=1)
+        start_stream(source, job, f"{root}/{checkpoint}", available_now=True).awaitTermination()
+        job = CdcReplication(spark, f"{root}/state")
+    whole = CdcReplication(spark, tempfile.mkdtemp(prefix="cdc-") + "/state")
+    replay_log(spark, records_df(spark), whole)
+    assert _state(job, spark) == _state(whole, spark)
+    assert job.progress(spark).agg(F.sum("records")).first()[0] == whole.progress(spark).agg(F.sum("records")).first()[0]
+
+
+def test_seeded_offsets_stay_in_the_ledger(spark):
+    root = tempfile.mkdtemp(prefix="cdc-")
+    seed = spark.createDataFrame([(TOPIC.format("tbl"), 7, 40)], "topic string, partition int, until_offset long")
+    job = CdcReplication(spark, f"{root}/state", seed_ledger=seed)
+    replay_log(spark, records_df(spark), job)
+    ledger = {r.topic_partition: r.until_offset for r in CdcReplication(spark, f"{root}/state").ledger(spark).collect()}
+    assert ledger[TOPIC.format("tbl") + "-7"] == 40 and ledger[TOPIC.format("tbl") + "-0"] == 10
+
+
+def test_json_validity(spark):
+    texts = {'{"a": 1}': True, "[1, 2]": True, "5": True, "{'a': 1}": False, '{"a": 1} x': False, '{"a": 1}}': False,
+             "1,2": False, '{"a": 1}, "b": 2': False, '{"a"': False, "": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", cdc.is_json(F.col("t")).alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == texts
+
+
+def test_starting_offsets_list_every_partition():
+    from marquee.sources import kafka_starting_offsets
+    assert kafka_starting_offsets([("a", 0, 5), ("gone", 0, 1)], {"a": 2, "b": 1}) == '{"a": {"0": 5, "1": -2}, "b": {"0": -2}}'

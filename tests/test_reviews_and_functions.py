@@ -153,3 +153,15 @@ def test_ingest_compaction_and_restart(spark):
     assert table == {"1234567-0": ("text 6 " * 12).strip(), "1234567-1": ("text 4 " * 12).strip(),
                      "1234567-2": ("text 5 " * 12).strip()}
     assert sum(r.reviews for r in job.window_counts(spark).collect()) == 7
+
+
+def test_value_limits_trim_and_movie_segment(spark):
+    from marquee.functions.columns import epoch_day_to_date, millis_to_instant, trim_control
+    from marquee.sources.files import MOVIE_SEGMENT
+
+    row = spark.range(1).select(
+        epoch_day_to_date(F.lit("2932896")).cast("string").alias("last"), epoch_day_to_date(F.lit("2932897")).alias("beyond"),
+        millis_to_instant(F.lit("150000000000000")).isNotNull().alias("year_6723"),
+        trim_control(F.lit(" a \u0085")).alias("text"),
+        F.regexp_extract(F.lit("/20240101/reviews/movieid=1291559/part-0.txt"), MOVIE_SEGMENT, 1).alias("movie")).first()
+    assert (row.last, row.beyond, row.year_6723, row.text, row.movie) == ("9999-12-31", None, True, "a \u0085", "1291559")
