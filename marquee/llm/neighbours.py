@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FOUND = "query_id long, vec_id long, score double"
-_WIDTHS = 0.05 * 1.15 ** np.arange(0, 34)  # half widths of the windows, for vectors of length 1
+_WIDTHS = 0.05 * 1.12 ** np.arange(0, 44)  # half widths of the windows, for vectors of length 1
 
 
 def cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -33,6 +33,7 @@ class ProjectionIndex:
     """Sorted projections of one block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
+        self.first: int | None = None
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
         directions = np.random.default_rng(seed).normal(size=(vectors.shape[1], projections))
@@ -41,27 +42,34 @@ class ProjectionIndex:
         self.order = np.argsort(values, axis=0, kind="stable").astype(np.int32).T.copy()
         self.sorted = np.take_along_axis(values.T, self.order.astype(np.int64), axis=1)
 
-    def candidates(self, query: np.ndarray, share: float, least: int, threshold: float) -> np.ndarray:
-        """Rows that collide with the query on at least a share ``threshold`` of all directions.
+    def widen(self, query: np.ndarray, first: int, wanted: int, threshold: float) -> tuple[np.ndarray, int]:
+        """Rows that collide with the query on a share ``threshold`` of all directions, and the width reached.
 
-        The windows are widened until these are at least ``least`` and a ``share`` of the block.
+        Windows start at width number ``first``.  Each step counts only what the wider windows add.
         """
-        wanted = min(len(self.ids), max(least, math.ceil(share * len(self.ids))))
         at = (query / math.sqrt((query * query).sum())) @ self.directions
-        low, high = 0, len(_WIDTHS) - 1  # more rows collide in wider windows, so the width can be bisected
-        best = np.arange(len(self.ids))
-        while low <= high:
-            middle = (low + high) // 2
-            half = _WIDTHS[middle]
-            windows = [row[np.searchsorted(values, x - half):np.searchsorted(values, x + half, "right")]
-                       for row, values, x in zip(self.order, self.sorted, at)]
-            hits = np.bincount(np.concatenate(windows), minlength=len(self.ids))
+        hits, ends = np.zeros(len(self.ids), np.int64), None
+        for width in range(first, len(_WIDTHS)):
+            now = [(np.searchsorted(values, x - _WIDTHS[width]), np.searchsorted(values, x + _WIDTHS[width], "right"))
+                   for values, x in zip(self.sorted, at)]
+            before = ends or [(low, low) for low, _ in now]
+            added = [part for row, (low, high), (old_low, old_high) in zip(self.order, now, before)
+                     for part in (row[low:old_low], row[old_high:high])]
+            hits += np.bincount(np.concatenate(added), minlength=len(hits))
+            ends = now
             rows = np.flatnonzero(hits >= threshold * len(at))
             if len(rows) >= wanted:
-                best, high = rows, middle - 1
-            else:
-                low = middle + 1
-        return best
+                return rows, width
+        return np.arange(len(self.ids)), len(_WIDTHS) - 1
+
+    def candidates(self, query: np.ndarray, share: float, least: int, threshold: float) -> np.ndarray:
+        """At least ``least`` rows and a ``share`` of the block that collide with the query most."""
+        wanted = max(least, math.ceil(share * len(self.ids)))
+        if wanted >= len(self.ids):
+            return np.arange(len(self.ids))
+        if self.first is None:  # the block's own first vector shows from which width on it is worth counting
+            self.first = max(0, self.widen(self.vectors[0], 0, wanted, threshold)[1] - 2)
+        return self.widen(query, self.first, wanted, threshold)[0]
 
     def nearest(self, query_id: int, query: np.ndarray, k: int, share: float, threshold: float) -> list[tuple]:
         rows = self.candidates(query, share, 100 * k, threshold)
@@ -71,7 +79,7 @@ class ProjectionIndex:
         return [(query_id, int(self.ids[rows[i]]), float(scores[i])) for i in first]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, projections: int = 192,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, projections: int = 160,
                        share: float = 0.15, threshold: float = 0.5, block_rows: int = 8192,
                        seed: int = 0) -> DataFrame:
     """The ``k`` nearest vectors of each query by cosine, without the query's own row.
