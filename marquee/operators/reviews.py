@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions import row_key_build, trim_control, utf8_text
+from marquee.functions import digit_run, row_key_build, trim_control, utf8_text
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,26 @@ def split_pieces(records: DataFrame, fmt: FeedFormat = DEFAULT_FORMAT) -> DataFr
             .where(F.col("length") > fmt.min_piece_chars))
 
 
+def file_reviews(files: DataFrame, fmt: FeedFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Reviews in the crawler's files (``path, content``): ``row_key, movieid, reviewid, content, path``.
+
+    The file name holds the movie id.  Records without a review URL, field
+    separator or text are skipped.  Of a repeated review the last record of
+    the highest path is taken.
+    """
+    sep = "".join("\\" + ch if not ch.isalnum() else ch for ch in fmt.separator)
+    name = F.substring_index("path", "/", -1)
+    records = (files.select("path", digit_run(name, fmt.min_movieid_digits).alias("movieid"),
+                            F.posexplode(F.split("content", sep, -1)).alias("pos", "record"))
+               .where(F.col("movieid").isNotNull()))
+    # A record has no shipper header; with one, it is a piece of the feed.
+    piece = F.concat(F.lit(fmt.path_marker), "movieid", F.lit(" "), "record")
+    found = (accepted(extract_fields(records.select("path", "pos", piece.alias("piece")), fmt))
+             .where(F.length("content") > 0))
+    last = F.max_by(F.struct("movieid", "reviewid", "content", "path"), F.struct("path", "pos"))
+    return found.groupBy("row_key").agg(last.alias("r")).select("row_key", "r.*")
+
+
 def extract_fields(pieces: DataFrame, fmt: FeedFormat = DEFAULT_FORMAT) -> DataFrame:
     """Adds ``movieid, reviewid, content, row_key, reason`` to each piece (fields NULL when rejected)."""
     p = F.col("piece")

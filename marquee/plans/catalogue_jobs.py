@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import catalogue as cat
 from marquee.operators import gclog
 from marquee.operators import keywords as kw
+from marquee.operators.history import rating_history
 from marquee.operators.reviews_text import kv_table_scan
 from marquee.plans import cdc_jobs
 from marquee.plans.keyword_jobs import movie_keywords_reviews
@@ -24,6 +25,17 @@ def top_credited_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.credited_people(_movies(spark, data_dir))
 
 
+def watched_film_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owner's watched films, ranked by how often their credits recur in the other watched films."""
+    t = cdc_jobs.final_tables(spark, data_dir, ["movie_base_info", "movie_detail"])
+    return cat.watched_films(t["movie_base_info"], cat.movie_rows(t["movie_detail"]))
+
+
+def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a movie's rating and audience figures."""
+    return rating_history(cdc_jobs.table_changes(spark, data_dir, "movie_detail"))
+
+
 def best_worst_films_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best and five worst rated films of each release year."""
     return cat.best_and_worst_by_year(_movies(spark, data_dir))
@@ -88,7 +100,7 @@ def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_list_lookup(members: DataFrame, path: str) -> None:
     """Write ``doulist_url, movieid, id`` clustered by URL, so a URL filter reads few files."""
     (members.where(F.col("doulist_url").isNotNull()).select("doulist_url", "movieid", "id")
-     .repartitionByRange("doulist_url").sortWithinPartitions("doulist_url")
+     .repartitionByRange("doulist_url", "id").sortWithinPartitions("doulist_url", "id")
      .write.mode("overwrite").parquet(path))
 
 

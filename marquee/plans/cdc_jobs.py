@@ -133,6 +133,13 @@ def final_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return cdc.typed_table(cdc.latest_by_key(cdc.candidates(rows)), SPECS[table])
 
 
+def table_changes(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Every change that one table accepted, typed, with ``partition``, ``offset`` and ``timestamp`` of its record."""
+    rows = cdc.candidates(classified(spark, data_dir).where(F.col("target") == table))
+    return (once(rows.select(*TPO, "timestamp", "fields"))
+            .select("partition", "offset", "timestamp", *cdc.typed_columns(SPECS[table])))
+
+
 def upsert_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Write one table's final rows and its rejected records; returns the written table."""
     root = work_dir(spark, f"upsert_{table}")
@@ -271,6 +278,26 @@ def offset_resume(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("until_offset").isNotNull().alias("from_ledger")))
 
 
+def keyed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the tables at the stored offsets, apply the later records, and report where each row comes from.
+
+    The records below the stored offsets are replicated first.  A snapshot
+    then keeps one version per key, and all other records go on top of it.
+    """
+    from marquee.streaming.cdc import CdcReplication
+
+    job = CdcReplication(spark, work_dir(spark, "keyed_table_compaction"), databases=None)
+    seed = stored_ledger(spark, data_dir)
+    log = deliveries(spark, data_dir).join(seed, ["topic", "partition"], "left")
+    applied = F.coalesce(F.col("offset") < F.col("until_offset"), F.lit(False))
+    job.process_batch(log.where(applied).drop("until_offset"), job.next_batch_id(spark))
+    job.compact(spark)
+    snapshot = job.row_origins(spark).withColumn("from_snapshot", F.lit(True))
+    job.process_batch(log.where(~applied).drop("until_offset"), job.next_batch_id(spark))
+    return (job.row_origins(spark).join(stored(snapshot, "snapshot_rows"), ["table_name", "id", "partition", "offset"], "left")
+            .fillna(False, ["from_snapshot"]))
+
+
 def cdc_resume_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the replication from the stored ledger and report what the resumed run read."""
     seed = stored_ledger(spark, data_dir)

@@ -75,6 +75,17 @@ def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingest(spark, data_dir).kv_table(spark)
 
 
+def review_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of the feed that the ingest quarantined, with the reason."""
+    return run_ingest(spark, data_dir).rejected(spark)
+
+
+def review_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews that the feed lost, added to the ingested ones from the crawler's files."""
+    found = rv.file_reviews(read_table(spark, data_dir, "review_files"))
+    return run_ingest(spark, data_dir).add_missing(spark, found).select("row_key", "movieid", "reviewid", "content", "path")
+
+
 def batch_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, reviews stored and duration of every micro-batch of the ingest."""
     return run_ingest(spark, data_dir).progress(spark).select("batch_id", "input_rows", "stored_reviews",

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import reviews as rv
+from marquee.session import stored
 from marquee.streaming.offsets import SEEN, OffsetBook, batch_number, unread_records
 from marquee.streaming.store import SEED_BATCH, ensure_store, is_unwritten, latest_rows, read_store, write_batch
 
@@ -99,8 +100,8 @@ class ReviewIngest:
             kv = good.groupBy("row_key").agg(win.alias("w")).select(
                 "row_key", "w.movieid", "w.reviewid", "w.content", F.col("w.partition").alias("_partition"),
                 F.col("w.offset").alias("_offset"), F.col("w.pos").alias("_pos"))
-            stored = good.count()
-            if stored:
+            accepted = good.count()
+            if accepted:
                 write_batch(kv, f"{self.root}/kv", batch_id)
                 write_batch(rv.window_counts(good, self.window), f"{self.root}/windows", batch_id)
             rejected = parsed.where(F.col("reason").isNotNull())
@@ -109,7 +110,7 @@ class ReviewIngest:
             ends = range_ends if range_ends is not None else records.groupBy("topic", "partition") \
                 .agg((F.max("offset") + 1).alias("until_offset"))
             duration = int((time.monotonic() - began) * 1000)
-            progress = spark.createDataFrame([(batch_id, input_rows, stored, duration, *origin)], _PROGRESS)
+            progress = spark.createDataFrame([(batch_id, input_rows, accepted, duration, *origin)], _PROGRESS)
             write_batch(records.select("topic", "partition", "offset"), f"{self.root}/seen", batch_id)
             write_batch(progress, f"{self.root}/progress", batch_id)
             ends = ends.select("topic", "partition", F.col("until_offset").cast("bigint"))
@@ -119,6 +120,20 @@ class ReviewIngest:
         finally:
             records.unpersist()
 
+    def add_missing(self, spark: SparkSession, reviews: DataFrame) -> DataFrame:
+        """Store those ``reviews`` whose key the table lacks, as a batch of their own; returns them.
+
+        They rank below every record of the feed, so a review that arrives
+        there later replaces its copy from here.
+        """
+        batch_id = self.next_batch_id(spark)
+        missing = stored(reviews.join(self.kv_table(spark).select("row_key"), "row_key", "left_anti"), "missing_reviews")
+        below = [F.lit(-1).cast(kind).alias(name) for name, kind in (("_partition", "int"), ("_offset", "bigint"), ("_pos", "int"))]
+        write_batch(missing.select("row_key", "movieid", "reviewid", "content", *below), f"{self.root}/kv", batch_id)
+        progress = spark.createDataFrame([(batch_id, 0, missing.count(), 0, None, None)], _PROGRESS)
+        write_batch(progress, f"{self.root}/progress", batch_id)
+        return missing
+
     # -- reading the state ---------------------------------------------------------------------
     def _newest_snapshot(self, spark: SparkSession, name: str) -> int:
         try:
