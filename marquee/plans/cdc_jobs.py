@@ -226,13 +226,23 @@ def stored_ledger(spark: SparkSession, data_dir: str, group_id: str = "cdc-repli
             .groupBy("topic", "partition").agg(F.max("until_offset").alias("until_offset")))
 
 
-def run_replication(spark: SparkSession, data_dir: str, seed_ledger: DataFrame | None = None):
-    """Replicate the stored change topics with a Structured Streaming query; returns the job."""
+def split_at_ledger(log: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records below their partition's stored offset, which an earlier run applied, and all others."""
+    joined = log.join(ledger, ["topic", "partition"], "left")
+    applied = F.coalesce(F.col("offset") < F.col("until_offset"), F.lit(False))
+    return joined.where(applied).drop("until_offset"), joined.where(~applied).drop("until_offset")
+
+
+def run_replication(spark: SparkSession, data_dir: str, seed_ledger: DataFrame | None = None, root: str | None = None):
+    """Replicate the stored change topics with a Structured Streaming query; returns the job.
+
+    With the ``root`` of an earlier run, the query goes on with its tables.
+    """
     from marquee.sources import topic_table_stream
     from marquee.streaming.cdc import CdcReplication
     from marquee.streaming.runners import start_stream
 
-    root = work_dir(spark, "cdc_replication")
+    root = root or work_dir(spark, "cdc_replication")
     job = CdcReplication(spark, f"{root}/state", seed_ledger=seed_ledger)
     source = topic_table_stream(spark, data_dir, CHANGE_TOPICS)
     query = start_stream(source, job, f"{root}/checkpoint", available_now=True)
@@ -288,21 +298,31 @@ def keyed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     job = CdcReplication(spark, work_dir(spark, "keyed_table_compaction"), databases=None)
     seed = stored_ledger(spark, data_dir)
-    log = deliveries(spark, data_dir).join(seed, ["topic", "partition"], "left")
-    applied = F.coalesce(F.col("offset") < F.col("until_offset"), F.lit(False))
-    job.process_batch(log.where(applied).drop("until_offset"), job.next_batch_id(spark))
+    earlier, later = split_at_ledger(deliveries(spark, data_dir), seed)
+    job.process_batch(earlier, job.next_batch_id(spark))
     job.compact(spark)
     snapshot = job.row_origins(spark).withColumn("from_snapshot", F.lit(True))
-    job.process_batch(log.where(~applied).drop("until_offset"), job.next_batch_id(spark))
+    job.process_batch(later, job.next_batch_id(spark))
     return (job.row_origins(spark).join(stored(snapshot, "snapshot_rows"), ["table_name", "id", "partition", "offset"], "left")
             .fillna(False, ["from_snapshot"]))
 
 
+def resume_replication(spark: SparkSession, data_dir: str):
+    """Bring the tables to the stored offsets, then resume there with a new stream; returns its job."""
+    from marquee.streaming.cdc import CdcReplication
+
+    root = work_dir(spark, "cdc_resume")
+    seed = stored_ledger(spark, data_dir)
+    stopped = CdcReplication(spark, f"{root}/state")
+    stopped.process_batch(split_at_ledger(deliveries(spark, data_dir), seed)[0], stopped.next_batch_id(spark))
+    return run_replication(spark, data_dir, seed_ledger=seed, root=root)
+
+
 def cdc_resume_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the replication from the stored ledger and report what the resumed run read."""
     seed = stored_ledger(spark, data_dir)
-    job = run_replication(spark, data_dir, seed_ledger=seed)
-    read = (job.progress(spark).groupBy("topic", "partition")
+    job = resume_replication(spark, data_dir)
+    read = (job.progress(spark).where("source is not null").groupBy("topic", "partition")  # batches of the resumed stream
             .agg(F.sum("records").alias("records_read"), F.max("last_offset").alias("last_read")))
     report = partitions_present(spark, data_dir).join(seed, ["topic", "partition"], "left") \
         .join(read, ["topic", "partition"], "left")

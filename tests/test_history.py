@@ -99,3 +99,8 @@ def test_compaction_at_stored_offsets_keeps_every_row(spark, odd):
     columns = ["table_name", "id", "partition", "offset"]
     assert Counter(rows.select(*columns).collect()) == Counter(cdc_jobs.upsert_by_key(spark, odd).select(*columns).collect())
     assert {r.from_snapshot for r in rows.collect()} == {True, False}
+
+
+def test_resumed_replication_ends_with_the_tables_of_one_run(spark, odd):
+    resumed = cdc_jobs.resume_replication(spark, odd).summary(spark).collect()
+    assert Counter(resumed) == Counter(cdc_jobs.cdc_replication(spark, odd).collect())
