@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from marquee.operators import reviews as rv
 from marquee.session import work_dir
-from marquee.sources import read_table, topic_source_view, topic_table_stream
+from marquee.sources import read_table, topic_file_stream, topic_source_view, topic_table_stream
 from marquee.streaming.reviews import ReviewIngest, windowed_counts_stream
-from marquee.streaming.runners import replay_log, start_stream
+from marquee.streaming.runners import start_stream
 from marquee.streaming.store import latest_rows, read_store, write_batch
 
 FEED = "review_messages"
@@ -98,19 +98,17 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{job.root}/statistics")
 
 
-def review_ingest_restart(spark: SparkSession, data_dir: str, batches: int = 6,
-                          batches_per_run: int = 2) -> DataFrame:
-    """Ingest in about ``batches`` batches, stopping after every few and resuming from the committed offsets."""
+def review_ingest_restart(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Ingest the feed as it arrives, in several runs that each resume from the stream's checkpoint."""
     root = work_dir(spark, "review_ingest_restart")
     log = feed(spark, data_dir)
-    span = log.groupBy("partition").agg((F.max("offset") - F.min("offset") + 1).alias("n")) \
-        .agg(F.max("n")).first()[0] or 1
-    cap = max(1, -(-int(span) // batches))
-    while True:
+    low, high = log.agg(F.min("offset"), F.max("offset")).first()
+    low, span = low or 0, (high or 0) - (low or 0) + 1
+    for run in range(runs):
+        start, end = (low + span * n // runs for n in (run, run + 1))
+        log.where((F.col("offset") >= start) & (F.col("offset") < end)).write.mode("append").parquet(f"{root}/feed")
         job = ReviewIngest(spark, f"{root}/state")
-        ran = replay_log(spark, log, job, cap=cap, max_batches=batches_per_run)
-        if ran < batches_per_run:
-            break
+        start_stream(topic_file_stream(spark, f"{root}/feed"), job, f"{root}/checkpoint", available_now=True).awaitTermination()
     return job.kv_table(spark)
 
 

@@ -104,3 +104,7 @@ def test_compaction_at_stored_offsets_keeps_every_row(spark, odd):
 def test_resumed_replication_ends_with_the_tables_of_one_run(spark, odd):
     resumed = cdc_jobs.resume_replication(spark, odd).summary(spark).collect()
     assert Counter(resumed) == Counter(cdc_jobs.cdc_replication(spark, odd).collect())
+
+
+def test_resumed_ingest_stores_what_one_run_stores(spark, odd):
+    assert Counter(review_jobs.review_ingest_restart(spark, odd).collect()) == Counter(review_jobs.review_ingest(spark, odd).collect())
