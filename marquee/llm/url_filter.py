@@ -18,26 +18,32 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Hosts labelled by hand, all on domains reserved for examples: words that unwanted sites put into their names,
-# and ordinary names.
-UNWANTED = ("casino-win free-casino online-casino best-poker poker-bets free-bets sport-bets bets-win win-money "
-            "cheap-pills buy-pills diet-pills pills-online cheap-viagra adult-x adult-video free-adult x-adult xxx-video "
-            "hot-xxx free-porn porn-x spam-farm link-farm link-spam spam-links ads-track ad-tracker track-ads "
-            "ads-click click-ads free-money cheap-loans payday-loans loans-win jackpot-win slots-win free-slots "
-            "cheap-watches replica-watches warez-free free-crack").split()
+# Words by which site names are labelled: what unwanted sites sell or do, and what ordinary sites are about.
+UNWANTED = ("gambling casino poker roulette blackjack slots jackpot lottery betting bookmaker porn xxx sex nude escort "
+            "webcam hentai erotic viagra cialis pharmacy pills steroids slimming payday loans credit bitcoin forex profit "
+            "replica rolex outlet warez crack keygen torrent serial spam phishing malware adserver popup clickbait "
+            "doorway backlinks").split()
 WANTED = ("news weather science history library university museum recipes garden travel music kitchen cinema health "
-          "school physics daily-news open-data city-council book-review free-software sports-club local-history "
-          "math-notes the-times morning-post tionen ersche onther andrea thering stone reader answer nation eastern "
-          "heather monde journal zeitung libro ciencia deutsch francais thand ingres ourea hand atlas").split()
+          "school physics data council books software sports archive notes times post journal magazine review forum "
+          "wiki blog city county river mountain street house family church hospital doctor lawyer market bakery farm "
+          "bank energy climate water forest animals birds football chess theatre art design photo film radio language "
+          "dictionary translation grammar maths biology chemistry medicine engineering robot computer network security "
+          "zeitung schule verein stadt reisen wissen natur gesundheit journal mairie ecole cuisine voyage sante culture "
+          "noticias ciencia salud cocina escuela viajes historia deportes north south east west green blue stone "
+          "bridge station").split()
+# Parts that both kinds of sites add to their names, so they tell nothing.
+NEUTRAL = "free best online my the top daily world club shop".split()
 
 
 def seed_urls(spark: SparkSession) -> DataFrame:
-    """A small labelled table ``url, unwanted`` from the hand-labelled hosts, in the usual URL shapes."""
-    shapes = ("https://www.{}.example.com/en/{}", "http://{}.example.org/{}.html", "https://m.{}.example.net/de/{}/",
-              "http://blog.{}.example.com/fr/{}?page=2")
-    rows = [(shape.format(host, 7919 * (i + 1) * (k + 1) % 9973), label)
-            for label, hosts in ((1.0, UNWANTED), (0.0, WANTED))
-            for i, host in enumerate(hosts) for k, shape in enumerate(shapes)]
+    """A small labelled table ``url, unwanted``: labelled words, alone and with neutral parts, in the usual URL shapes."""
+    shapes = ("https://www.{}.com/en/{}", "http://{}.org/{}.html", "https://m.{}.net/de/{}/", "http://blog.{}.com/fr/{}?page=2")
+    rows = []
+    for label, words in ((1.0, UNWANTED), (0.0, WANTED)):
+        for i, word in enumerate(words):
+            part, number = NEUTRAL[i % len(NEUTRAL)], 7919 * (i + 1) % 9973
+            names = (word, f"{part}-{word}", f"{word}-{part}", f"{part}{word}")
+            rows += [(shape.format(name, number + k), label) for k, (shape, name) in enumerate(zip(shapes, names))]
     return spark.createDataFrame(rows, "url string, unwanted double")
 
 
