@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,20 +116,29 @@ def review_ingest_restart(spark: SparkSession, data_dir: str, runs: int = 3) ->
 
 def windowed_review_counts(spark: SparkSession, data_dir: str, watermark: str = "6 hours") -> DataFrame:
     """Reviews per movie in 18-second windows, from a stateful stream that emits updated windows."""
-    root = work_dir(spark, "windowed_review_counts")
-    parsed = _parsed_stream(spark, data_dir)
-    counts = windowed_counts_stream(parsed, watermark)
-    out = f"{root}/windows"
+    return _upserted_windows(spark, data_dir, watermark, lambda windows: windows, ["movieid", "window_start"])
+
+
+def window_stats_upsert(spark: SparkSession, data_dir: str, watermark: str = "6 hours") -> DataFrame:
+    """The statistics table after every updated window was written to it as an MEDM row, one per id."""
+    return _upserted_windows(spark, data_dir, watermark, rv.window_stat_rows, ["id"])
+
+
+def _upserted_windows(spark: SparkSession, data_dir: str, watermark: str,
+                      to_rows: Callable[[DataFrame], DataFrame], key: list[str]) -> DataFrame:
+    """Run the window counts as a stream and upsert what each batch updates, as ``to_rows`` puts it, by ``key``."""
+    root = work_dir(spark, "review_windows")
+    counts = windowed_counts_stream(_parsed_stream(spark, data_dir), watermark)
+    out = f"{root}/rows"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("_batch", F.lit(batch_id)), out, batch_id)
+        write_batch(to_rows(batch), out, batch_id)
 
     query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     rows = read_store(spark, out)
-    return latest_rows(rows, ["movieid", "window_start"], ["_batch"],
-                       ["movieid", "window_start", "window_end", "reviews"])
+    return latest_rows(rows, key, ["batch_id"], [c for c in rows.columns if c != "batch_id"])
 
 
 def _parsed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +148,3 @@ def _parsed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"))
                .where(F.col("value_text").isNotNull() & (F.length("value_text") > 0)))
     return rv.extract_fields(rv.split_pieces(records))
-
-
-def window_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window counts as MEDM statistics rows, one per id."""
-    return rv.window_stat_rows(windowed_review_counts(spark, data_dir))

@@ -89,9 +89,7 @@ class ReviewIngest:
         try:
             input_rows = records.count()
             if input_rows == 0:
-                if range_ends is not None:
-                    write_batch(range_ends, f"{self.root}/ledger", batch_id)
-                    self.offsets.advance(OffsetBook.rows_of(range_ends))
+                self._commit(spark, batch_id, 0, 0, began, origin, range_ends)
                 return
             parsed = rv.parse_feed(records, self.fmt).persist()
             good = rv.accepted(parsed)
@@ -109,17 +107,23 @@ class ReviewIngest:
                         f"{self.root}/rejected", batch_id)
             ends = range_ends if range_ends is not None else records.groupBy("topic", "partition") \
                 .agg((F.max("offset") + 1).alias("until_offset"))
-            duration = int((time.monotonic() - began) * 1000)
-            progress = spark.createDataFrame([(batch_id, input_rows, accepted, duration, *origin)], _PROGRESS)
             write_batch(records.select("topic", "partition", "offset"), f"{self.root}/seen", batch_id)
-            write_batch(progress, f"{self.root}/progress", batch_id)
-            ends = ends.select("topic", "partition", F.col("until_offset").cast("bigint"))
-            write_batch(ends, f"{self.root}/ledger", batch_id)
-            self.offsets.advance(OffsetBook.rows_of(ends))
+            self._commit(spark, batch_id, input_rows, accepted, began, origin, ends)
             parsed.unpersist()
         finally:
             records.unpersist()
 
+    def _commit(self, spark: SparkSession, batch_id: int, input_rows: int, accepted: int, began: float,
+                origin: tuple[str, int], ends: DataFrame | None) -> None:
+        """Record a finished batch, also one without new records: its number must not be given again."""
+        duration = int((time.monotonic() - began) * 1000)
+        progress = spark.createDataFrame([(batch_id, input_rows, accepted, duration, *origin)], _PROGRESS)
+        write_batch(progress, f"{self.root}/progress", batch_id)
+        if ends is not None:
+            ends = ends.select("topic", "partition", F.col("until_offset").cast("bigint"))
+            write_batch(ends, f"{self.root}/ledger", batch_id)
+            self.offsets.advance(OffsetBook.rows_of(ends))
+
     def add_missing(self, spark: SparkSession, reviews: DataFrame) -> DataFrame:
         """Store those ``reviews`` whose key the table lacks, as a batch of their own; returns them.
 
