@@ -43,8 +43,8 @@ class WordTokens:
     """Token ids of whole texts, as bytes of little-endian unsigned 32-bit integers.
 
     The tokenizer never joins text across white space, so a text's ids are the
-    ids of its words in a row.  Words repeat, so their ids are remembered, at
-    most ``max_words`` of them at a time.
+    ids of its words in a row.  Words repeat, so their ids are remembered.
+    Between texts at most ``max_words`` are kept; a text may have more.
     """
 
     def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
@@ -57,10 +57,6 @@ class WordTokens:
         self.letters = {c: written.pre_tokenize_str(chr(c))[0][0] for c in range(0x61, 0x100) if chr(c).isalpha()}
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > self.max_words:
-            self.words = {}
-        if len(self.parts) > self.max_words:
-            self.parts = {}
         parts, other, model = self.parts, set(), self.tokenizer.model
         split = {}
         for word in words:
@@ -85,11 +81,13 @@ class WordTokens:
         try:
             return b"".join([self.words[w] for w in words])
         except KeyError:
-            known = self.words
-            self._learn({w for w in words if w not in known})
-            if self.words is not known:  # the table was emptied: this text's other words went with it
-                self._learn({w for w in words if w not in self.words})
-            return b"".join([self.words[w] for w in words])
+            self._learn({w for w in words if w not in self.words})
+            ids = b"".join([self.words[w] for w in words])
+            if len(self.words) > self.max_words:  # only now, as the text needs all its words at once
+                self.words = {}
+            if len(self.parts) > self.max_words:
+                self.parts = {}
+            return ids
 
 
 _loaded: dict[str, WordTokens] = {}
