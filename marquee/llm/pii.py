@@ -1,8 +1,8 @@
 """Personal data replaced by surrogates.
 
 E-mail addresses, phone numbers, card and identity numbers, IP addresses and
-names behind a form of address are replaced by values of the same kind and
-format.  A surrogate follows from a secret key and the value alone, so one
+names behind a form of address or a common given name are replaced by values of
+the same kind and format.  A surrogate follows from a secret key and the value alone, so one
 person or account has the same surrogate in every document.  Names keep their
 script, and given names their gender.  No two values share a surrogate, and no
 surrogate is a value that occurs in the corpus; both are checked, and what
@@ -14,7 +14,7 @@ are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,26 +24,61 @@ from marquee.llm.storage import stored
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 IP = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
-# In this order: e-mail addresses, phone numbers, IP addresses, card numbers, identity numbers.
+# Phone numbers without a country: 212-555-0147, 020 7946 0958, 02 9876 5432, 01 23 45 67 89.
+NATIONAL = (r"(?:(?:1[ .-])?[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}"
+            r"|0[1-9][0-9]{1,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}|0[1-9] [0-9]{4} [0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4})")
+# In this order: e-mail addresses, phone numbers, IP addresses, card numbers, identity numbers, national phone numbers.
 DIRECT = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     r"(?<![\p{N}+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
     r"(?<![0-9])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    r"(?<![0-9])\(0[0-9]{2,4}\) ?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])",
     rf"(?<![0-9.]){IP}(?!\.?[0-9])",
     r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
-    r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"))
-# Forms of address by gender.
-MALE = "Mr|Herr|Herrn|Monsieur|Señor|Господин"
+    r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    rf"(?=[0-9])(?<![\p{{L}}0-9])(?<![0-9][.,:/-]){NATIONAL}(?![0-9]|[.,:/-][0-9])"))
+# Forms of address by gender; the last ones are for anyone.
+MALE = "Mr|Sir|Herr|Herrn|Monsieur|Señor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señora|Señorita|Госпожа"
-NAME = r"\p{Lu}[\p{L}'’-]+"
-PERSON = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {NAME}(?: {NAME})?"
+ANYONE = "Dr|Prof|Doctor|Professor"
+# A capitalised word with its hyphens and apostrophes, without a possessive s.
+NAME = r"\p{Lu}(?:\p{L}++|(?=['’-]\p{L}{2}))(?:['’-](?![sS](?!\p{L}))\p{L}++)*+"
+# Initials and particles, which stay.
+_SMALL = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|la|da|di|du|le|bin) ){0,3}"
+_TITLES = rf"(?:(?:{MALE}|{FEMALE}|{ANYONE})\.? )+"
+PERSON = rf"(?<!\p{{L}}){_TITLES}{_SMALL}{NAME}(?: {_SMALL}{NAME})?"
 _CAPITALISED = rf"(?<!\p{{L}}){NAME}"
+_CAPITALISED_RUN = rf"(?=\p{{Lu}})(?<!\p{{L}}){NAME}(?: {_SMALL}{NAME})++"
+
+# Common given names.  Those that mostly are something else before a capitalised word, such as months, are left out.
+GIVEN_NAMES = dict.fromkeys((
+    "aisha alice alicia amanda amelia amy ana andrea angela anita anja anna anne annette antonia barbara beatrice "
+    "birgit brenda camille carla carmen carol caroline catherine charlotte chloe christina christine claire claudia "
+    "cynthia deborah denise diana donna dorothy elena elisabeth elizabeth ella emily emma erika eva fatima fiona "
+    "françoise gabriele hannah heather heidi helen helga ingrid irina isabel isabella jacqueline jane janet jennifer "
+    "jessica joan johanna josephine joyce juana judith julia julie karen katharina katherine kathleen kelly kimberly "
+    "laura lauren linda lisa louise lucia lucy margaret maria marie marilyn martha martina mary megan melissa michelle "
+    "monica monika nancy natalia natalie nathalie nicole nina olga olivia pamela patricia petra priya rachel rebecca "
+    "renate rosa ruth sabine samantha sandra sara sarah sharon shirley silvia sofia sophia sophie stephanie susan "
+    "susanne sylvie tatiana teresa theresa ursula valerie vanessa victoria wendy yvonne zoe "
+    "анна виктория екатерина елена ирина мария наталья ольга светлана татьяна юлия").split(), "female") | dict.fromkeys((
+    "aaron adam ahmed alan albert alejandro alexander ali andreas andrew anthony antonio arthur benjamin bernd bernard "
+    "bill bob brandon brian bruce carl carlos charles christian christoph christopher daniel david dennis diego dieter "
+    "dmitri donald douglas edward eric ernst ethan eugene fernando francisco francois françois frank franz fred gary "
+    "george gerald gerhard giovanni gregory günter hans harold harry heinrich helmut henri henry hugo ian igor ivan jack "
+    "jacob jacques jake james jason javier jean jeffrey jeremy jerry jesse jim joe johann john johnny jonathan jorge "
+    "jose josé joseph joshua juan jürgen justin karl keith kenneth kevin klaus kyle larry lawrence liam louis luca luis "
+    "lukas manfred manuel marco mark markus martin matthew max michael michel miguel mike mohamed mohammed muhammad "
+    "nathan nicholas nicolas noah oliver oscar pablo patrick paul pavel pedro peter philip philippe pierre rafael rajesh "
+    "ralph raymond richard robert roger roland ronald russell ryan samuel scott sean sergei simon stefan stephen steve "
+    "steven stuart terry theodore thomas timothy tom tyler vincent vladimir walter wayne werner william wolfgang "
+    "александр алексей андрей владимир дмитрий иван михаил николай павел сергей").split(), "male")
 
 # Sixteen syllables per script, one for each hexadecimal digit, and endings of given names and surnames.
 SYLLABLES = {"latin": "ba de fi go lu ma ne ri so tu va ke lo mi pa re".split(),
              "cyrillic": "ба де фи го лу ма не ри со ту ва ке ло ми па ре".split()}
-ENDINGS = {"latin": {"male": "n", "female": "la", "surname": "ster"},
-           "cyrillic": {"male": "н", "female": "ла", "surname": "ченко"}}
+ENDINGS = {"latin": {"male": "n", "female": "la", "surname": "ster", "unknown": "ri"},
+           "cyrillic": {"male": "н", "female": "ла", "surname": "ченко", "unknown": "ри"}}
 
 
 def _all(text: Column, pattern: str) -> Column:
@@ -61,27 +96,50 @@ def _digits(value: Column) -> Column:
 def direct_entity(value: Column) -> Column:
     """Kind of a found address or number, and the form in which equal ones agree."""
     kind = (F.when(F.contains(value, F.lit("@")), "email").when(value.rlike(f"^{IP}$"), "ip")
-            .when(value.rlike(r"^[+(]"), "phone").otherwise("number"))
+            .when(value.rlike(rf"^(?:[+(]|{NATIONAL}$)"), "phone").otherwise("number"))
     key = F.when(kind == "email", F.lower(value)).when(kind == "ip", value).otherwise(_digits(value))
     return _entity(kind, kind, key)
 
 
-def _person_entities(person: Column) -> Column:
-    """A given name with its gender, if there are two names, and a surname."""
-    words = F.split(F.regexp_replace(person, r"^\p{L}+\.? ", ""), " ")
-    gender = F.when(person.rlike(rf"^(?:{MALE})\b"), "male").otherwise("female")
-    return F.transform(words, lambda w, i: _entity(
-        F.lit("name"), F.when(i < F.size(words) - 1, gender).otherwise("surname"), F.lower(w)))
+def _gender(name: Column, given_names: Mapping[str, str]) -> Column:
+    """Gender of a given name, or null if it is not listed; of a double name, the first part counts."""
+    first = F.substring_index(F.lower(name), "-", 1)
+    return reduce(lambda g, k: F.when(first.isin([n for n, of in given_names.items() if of == k]), k).otherwise(g),
+                  ("male", "female"), F.lit(None).cast("string"))
 
 
-def entities(text: str) -> Column:
+def _name_entity(kind: Column, name: Column) -> Column:
+    return _entity(F.lit("name"), kind, F.lower(name))
+
+
+def _addressed(person: Column, given_names: Mapping[str, str]) -> Column:
+    """Names behind a form of address: a given name with its gender, if there are two, and a surname."""
+    words = F.split(F.regexp_replace(person, f"^{_TITLES}{_SMALL}", ""), f" {_SMALL}")
+    title = F.regexp_extract(person, f"^{_TITLES}", 0)
+    gender = F.when(title.rlike(rf"(?:^| )(?:{MALE})(?!\p{{L}})"), "male").when(
+        title.rlike(rf"(?:^| )(?:{FEMALE})(?!\p{{L}})"), "female")
+    return F.transform(words, lambda w, i: _name_entity(
+        F.when(i < F.size(words) - 1, F.coalesce(gender, _gender(w, given_names), F.lit("unknown"))).otherwise("surname"), w))
+
+
+def _listed(run: Column, given_names: Mapping[str, str]) -> Column:
+    """Names in a run of capitalised words: listed given names that another word follows, and the word behind them."""
+    words = F.split(run, f" {_SMALL}")
+    named = F.transform(words, lambda w, i: _name_entity(
+        F.coalesce(F.when(i < F.size(words) - 1, _gender(w, given_names)),
+                   F.when((i > 0) & _gender(F.get(words, i - 1), given_names).isNotNull(), "surname")), w))
+    return F.filter(named, lambda e: e["kind"].isNotNull())
+
+
+def entities(text: str, given_names: Mapping[str, str] = GIVEN_NAMES) -> Column:
     """Distinct entities of a text; null texts have none."""
     value = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<struct<space:string,kind:string,key:string>>")
     direct = F.when(value.rlike("[0-9@]"), F.transform(_all(value, DIRECT), direct_entity)).otherwise(none)
-    people = F.when(value.rlike(f"(?:{MALE}|{FEMALE})"),
-                    F.flatten(F.transform(_all(value, PERSON), _person_entities))).otherwise(none)
-    return F.array_distinct(F.concat(direct, people))
+    addressed = F.when(value.rlike(f"(?:{MALE}|{FEMALE}|{ANYONE})"),
+                       F.flatten(F.transform(_all(value, PERSON), lambda p: _addressed(p, given_names)))).otherwise(none)
+    listed = F.flatten(F.transform(_all(value, _CAPITALISED_RUN), lambda r: _listed(r, given_names)))
+    return F.array_distinct(F.concat(direct, addressed, listed))
 
 
 def candidate(secret: str, attempt: int) -> Column:
@@ -91,8 +149,10 @@ def candidate(secret: str, attempt: int) -> Column:
     digits = F.translate(drawn, "abcdef", "012345")
     n = F.length(key)
     country = F.greatest(n - 10, F.lit(0))
-    # No exchange starts with 0 and no card or identity number with 9, so neither can be anyone's.
-    phone = F.concat(F.substr(key, F.lit(1), country), F.substr(digits, F.lit(1), F.lit(3)), F.lit("0"),
+    # No North American exchange starts with 0 and no card or identity number with 9, so neither can be anyone's.
+    area = F.when((country == 0) & F.startswith(key, F.lit("0")), F.concat(F.lit("0"), F.substring(digits, 2, 2))
+                  ).otherwise(F.substring(digits, 1, 3))
+    phone = F.concat(F.substr(key, F.lit(1), country), area, F.lit("0"),
                      F.substr(digits, F.lit(5), n - country - 4))
     number = F.concat(F.lit("9"), F.substr(digits, F.lit(2), n - 1))
     octets = [F.conv(F.substring(drawn, i, 2), 16, 10) for i in (3, 5, 7)]
@@ -105,7 +165,7 @@ def candidate(secret: str, attempt: int) -> Column:
         table = F.array(*map(F.lit, SYLLABLES[script]))
         parts = [F.element_at(table, F.conv(F.substring(drawn, 1 + i, 1), 16, 10).cast("int") + 1)
                  for i in range(3 + min(attempt, 20))]
-        ending = reduce(lambda e, k: F.when(kind == k, ENDINGS[script][k]).otherwise(e), ("male", "female"),
+        ending = reduce(lambda e, k: F.when(kind == k, ENDINGS[script][k]).otherwise(e), ("male", "female", "unknown"),
                         F.lit(ENDINGS[script]["surname"]))
         return F.initcap(F.concat(*parts, ending))
 
@@ -155,17 +215,19 @@ def _in_format(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, step, lambda done: done["out"])
 
 
-def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
+def replace_personal_data(docs: DataFrame, secret: str, given_names: Mapping[str, str] = GIVEN_NAMES) -> DataFrame:
     """Replace personal data in every whole text of ``docs``.
 
     Needs ``doc_id`` and ``text``.  Returns the columns of ``docs`` with the new
     ``text``, and ``n_entities``, the number of distinct entities replaced; a
     column of that name is replaced.  Texts without personal data, and null
-    texts, stay as they are.  A name is replaced wherever it stands in a text
-    that also has it behind a form of address.
+    texts, stay as they are.  A person is found by a form of address or by one of
+    ``given_names`` (in lower case, with "male" or "female") before another
+    capitalised word; the names are then replaced wherever they stand in that
+    text.  The list goes to every task, so keep it to some thousand names.
     """
     columns = [c for c in docs.columns if c != "n_entities"]
-    tagged = docs.select(*columns, entities("text").alias("_entities"))
+    tagged = docs.select(*columns, entities("text", given_names).alias("_entities"))
     some = F.size("_entities") > 0
     mentions = stored(tagged.where(some).select("doc_id", F.explode("_entities").alias("e"))
                       .select("doc_id", "e.*").groupBy("doc_id", "space", "key").agg(F.min("kind").alias("kind")), "mentions")
@@ -186,5 +248,6 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
                .withColumn("text", _rewrite(F.col("text"), DIRECT, direct))
                .withColumn("text", F.when(F.exists(F.map_keys("_map"), lambda k: F.startswith(k, F.lit("name:"))),
                                           _rewrite(F.col("text"), _CAPITALISED, name)).otherwise(F.col("text"))))
-    return (changed.select(*columns, F.size("_entities").alias("n_entities"))
+    distinct = F.array_distinct(F.transform("_entities", lambda e: F.struct(e["space"], e["key"])))
+    return (changed.select(*columns, F.size(distinct).alias("n_entities"))
             .unionByName(tagged.where(~some).select(*columns, F.lit(0).alias("n_entities"))))
