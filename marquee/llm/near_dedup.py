@@ -231,7 +231,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that agree in ``doc_id`` and ``text``; nulls agree with nulls.
+
+    Texts are shuffled only if some rows repeat.
+    """
+    hashed = docs.withColumn("_text", F.sha2("text", 256))
+    if hashed.groupBy("doc_id", "_text").count().where("count > 1").isEmpty():
+        return docs
+    return hashed.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document, the one with the smallest id, of every group of near duplicates."""
+    """Keep one document, the one with the smallest id, of every group of near duplicates.
+
+    Rows that repeat an id and its text are kept once.
+    """
     dropped = near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return drop_repeated_rows(docs).join(dropped, "doc_id", "left_anti").select(docs.columns)
