@@ -31,7 +31,7 @@ CANDIDATES = re.compile(
     r"-----BEGIN (?P<block>[A-Z ]*PRIVATE KEY)-----[\s\S]*?(?:-----END (?P=block)-----|\Z)"
     r"|(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abps]-[A-Za-z0-9-]{10,})(?![A-Za-z0-9])"
     r"|(?i:" + _NAMES + r")[\"']?\s{0,3}(?:=|:|=>|:=)\s{0,3}[\"']?(?P<value>[^\s\"'<>,;]{6,})"
-    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
 # Every candidate has a digit or one of these, in any case; both are found faster than the pattern itself.
 _HINTS = ("private key", "akia", "xox", "gho_", "ghp_", "ghs_", "ghu_", "key", "secret", "token", "passw", "pwd",
           "credential", "auth")
