@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import fingerprints, licenses, mixing, near_dedup, neighbours, packing, pii, quality, secrets, url_filter
+from marquee.llm import (fingerprints, lexical_search, licenses, mixing, near_dedup, neighbours, packing, pii, quality, secrets,
+                         token_files, url_filter)
+from marquee.session import work_dir
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 SOURCE_WEIGHTS = (3, 1, 2)
 QUALITY_THRESHOLD = 0.7
 END_OF_DOCUMENT = 2
+END_OF_STORED_DOCUMENT = 1
 # Change this key to get surrogates that nobody else can derive.
 SURROGATE_KEY = "corpus"
 
@@ -99,3 +102,15 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     return pii.replace_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as files of token sequences, and say what the files hold of each document."""
+    docs = table(spark, data_dir, "documents")
+    manifest = token_files.write_tokens(docs, work_dir(spark, "tokens"), packing.default_tokenizer(), END_OF_STORED_DOCUMENT)
+    return token_files.read_documents(manifest)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents closest in words to each benchmark item, which may have leaked into them."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

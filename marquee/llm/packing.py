@@ -47,7 +47,7 @@ class WordTokens:
     Between texts at most ``max_words`` are kept; a text may have more.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 200_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
