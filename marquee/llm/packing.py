@@ -39,6 +39,18 @@ _SEPARATOR = re.compile(r"[\x1c-\x1f]")
 _SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
+class _Known(dict):
+    """A table that works out what it lacks."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.find(key)
+        return value
+
+
 class WordTokens:
     """Token ids of whole texts, as bytes of little-endian unsigned 32-bit integers.
 
@@ -47,47 +59,39 @@ class WordTokens:
     Between texts at most ``max_words`` are kept; a text may have more.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 200_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 600_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.max_words = max_words
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words = _Known(self._word)
+        self.letters = _Known(self._letters)  # runs of lower-case letters
+        self.others = _Known(self._other)
         # The tokenizer's model reads bytes written as characters; this is how it writes the letters of _WORD.
         written = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {c: written.pre_tokenize_str(chr(c))[0][0] for c in range(0x61, 0x100) if chr(c).isalpha()}
-
-    def _learn(self, words: set[str]) -> None:
-        parts, other, model = self.parts, set(), self.tokenizer.model
-        split = {}
-        for word in words:
-            if m := _WORD.fullmatch(word):
-                head, tail = split[word] = m[1].lower(), m[2]
-                if head not in parts:  # letters alone go straight to the model, which is all that is left to do
-                    ids = [t.id for t in model.tokenize(head.translate(self.letters))]
-                    parts[head] = struct.pack(f"<{len(ids)}I", *ids)
-                if tail and tail not in parts:
-                    other.add(tail)
-            else:
-                split[word] = word, ""
-                other.add(word)
-        new = list(other)
-        for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            parts[part] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
-        for word, (head, tail) in split.items():
-            self.words[word] = parts[head] + parts[tail] if tail else parts[head]
+        self.written = {c: written.pre_tokenize_str(chr(c))[0][0] for c in range(0x61, 0x100) if chr(c).isalpha()}
+
+    def _word(self, word: str) -> bytes:
+        if m := _WORD.fullmatch(word):
+            head, tail = m.groups()
+            return self.letters[head.lower()] + self.others[tail] if tail else self.letters[head.lower()]
+        return self.others[word]
+
+    def _letters(self, head: str) -> bytes:
+        """Letters alone go straight to the model, which is all that is left to do for them."""
+        ids = [t.id for t in self.model.tokenize(head if head.isascii() else head.translate(self.written))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _other(self, part: str) -> bytes:
+        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> bytes:
         words = [w for w in _SPACE.split(text) if w] if _SEPARATOR.search(text) else text.split()
-        try:
-            return b"".join([self.words[w] for w in words])
-        except KeyError:
-            self._learn({w for w in words if w not in self.words})
-            ids = b"".join([self.words[w] for w in words])
-            if len(self.words) > self.max_words:  # only now, as the text needs all its words at once
-                self.words = {}
-            if len(self.parts) > self.max_words:
-                self.parts = {}
-            return ids
+        ids = b"".join(map(self.words.__getitem__, words))
+        for known in (self.words, self.letters, self.others):
+            if len(known) > self.max_words:
+                known.clear()
+        return ids
 
 
 _loaded: dict[str, WordTokens] = {}
