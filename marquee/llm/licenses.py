@@ -11,9 +11,11 @@ always reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,13 +168,12 @@ def detect(words: bytes, rules: dict[bytes, list[Rule]]) -> list[tuple[int, int,
                     version = m.groupdict().get("v")
                     label = rule.label + ("-" + version.decode().replace(" ", ".") if version else "")
                     (basic if rule.basic else other).append((m.start(), m.end(), rule.priority, label, rule.basic))
-    # By start, the winner of each overlap replaces what it meets; intervals that stay are apart from each other.
+    # The strongest first; whatever overlaps one that is kept goes.  Kept ones are apart, so two neighbours tell.
     kept: list[tuple[int, int, int, str, bool]] = []
-    for found in sorted(other, key=lambda d: (d[0], -d[1])):
-        while kept and found[0] < kept[-1][1] and (found[2], found[1] - found[0]) > (kept[-1][2], kept[-1][1] - kept[-1][0]):
-            kept.pop()
-        if not kept or found[0] >= kept[-1][1]:
-            kept.append(found)
+    for found in sorted(other, key=lambda d: (-d[2], d[0] - d[1], d[0], d[3])):
+        at = bisect_left(kept, found)
+        if (not at or kept[at - 1][1] <= found[0]) and (at == len(kept) or found[1] <= kept[at][0]):
+            kept.insert(at, found)
     return basic + kept
 
 
@@ -195,8 +196,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def describe(text: str | None) -> tuple:
         words = word_text(text)
         found = detect(words, rules)
-        places = [(label, words.count(b" ", 0, start) - 1, words.count(b" ", start, end) + 1)
-                  for start, end, _, label, _ in found]
+        spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 0x20) if found else None
+        places = [(d[3], first - 1, end - first + 1) for d, (first, end) in
+                  zip(found, np.searchsorted(spaces, [d[:2] for d in found]).tolist())] if found else []
         base = [p for p, d in zip(places, found) if d[4]]
         starts = [first for _, first, _ in base]
         return (max(0, words.count(b" ") - 1), len(base), min(starts, default=None), max(starts, default=None),

@@ -150,7 +150,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, p
               .groupBy("pattern_id").applyInPandas(lambda g: fill(g.sort_values("slice")), "pattern_id int, slice long")
               .withColumn("more", F.lit(1)))
     return (sized.join(plan, "pattern").join(chosen, ["pattern_id", "slice"], "left")
-            .withColumn("repeats", (F.col("whole") + F.coalesce("more", F.lit(0))).cast("int"))
+            .withColumn("repeats", F.least(F.col("whole") + F.coalesce("more", F.lit(0)), F.lit(passes)).cast("int"))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"),
                     "repeats"))
 

@@ -59,7 +59,7 @@ class WordTokens:
     Between texts at most ``max_words`` are kept; a text may have more.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 600_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 200_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.max_words = max_words
@@ -97,10 +97,14 @@ class WordTokens:
 _loaded: dict[str, WordTokens] = {}
 
 
-def word_tokens(tokenizer_file: str) -> WordTokens:
-    """One tokenizer with its known words per Python worker and file."""
+def word_tokens(tokenizer_file: str, max_words: int = 200_000) -> WordTokens:
+    """One tokenizer with its known words per Python worker and file.
+
+    A worker keeps them for later tasks, also of other jobs; 200,000 words take about 50 MB.
+    """
     if tokenizer_file not in _loaded:
         _loaded[tokenizer_file] = WordTokens(tokenizer_file)
+    _loaded[tokenizer_file].max_words = max_words
     return _loaded[tokenizer_file]
 
 

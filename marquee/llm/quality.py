@@ -65,7 +65,15 @@ class QualityModel:
     block_bytes: int
     weights: tuple[float, ...]
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether texts of both classes were there to learn from."""
+        return any(self.weights[:-1])
+
     def scorer(self):
+        if not self.tells_apart:
+            share = 1 / (1 + math.exp(-self.weights[-1]))
+            return lambda text: share
         sizes = SizePair(self.good, self.bad, self.block_bytes)
 
         def score(text: str | None) -> float:
@@ -98,8 +106,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, dictio
     ``quality``.  At most ``max_rows`` labels of each class are used, chosen by a
     hash of the id, so only that many texts reach the driver.  Other labels and
     null texts are ignored.  One half builds the
-    dictionaries; the other half, unseen by them, fits the curve.  Raises
-    ValueError if a class has fewer than ten texts.
+    dictionaries; the other half, unseen by them, fits the curve.  A class with a
+    single text uses it for both.  Without any text of one class, every text gets
+    the same score: the share of good texts among the labelled ones, which counts
+    one more of each class, so it is 0.5 without labels.
     """
     chosen = [labels.where((F.col("quality") == label) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for label in (0, 1)]
@@ -107,20 +117,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, dictio
             .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect())  # 2 * max_rows ids at most
     texts = {label: [r["text"] for r in sorted(rows, key=lambda r: zlib.crc32(str(r["doc_id"]).encode()))
                      if r["quality"] == label] for label in (0, 1)}
-    if min(map(len, texts.values())) < 10:
-        raise ValueError("each class needs at least ten labelled texts")
+    if not (texts[0] and texts[1]):
+        odds = (len(texts[1]) + 1) / (len(texts[0]) + 1)
+        return QualityModel(b"", b"", block_bytes, (0.0, 0.0, 0.0, 0.0, math.log(odds)))
 
     def dictionary(samples: list[str]) -> bytes:
         blocks = [b for t in samples for b in _blocks(t, block_bytes)]
         size = min(dictionary_bytes, sum(map(len, blocks)) // 8)
         try:
-            return zstandard.train_dictionary(size, blocks).as_bytes()
+            return zstandard.train_dictionary(max(size, 256), blocks).as_bytes()
         except zstandard.ZstdError:  # too little or too uniform text to select from: take the text itself
-            return b"".join(blocks)[-dictionary_bytes:]
+            return b"".join(blocks)[-dictionary_bytes:].rjust(8)
 
     good, bad = dictionary(texts[1][::2]), dictionary(texts[0][::2])
     sizes = SizePair(good, bad, block_bytes)
-    rest = [(t, label) for label in (0, 1) for t in texts[label][1::2]]
+    rest = [(t, label) for label in (0, 1) for t in texts[label][1::2] or texts[label]]
     weights = _logistic(np.array([sizes.features(t) for t, _ in rest]), np.array([label for _, label in rest], float))
     return QualityModel(good, bad, block_bytes, tuple(map(float, weights)))
 

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from marquee.llm.packing import word_tokens
 from marquee.llm.storage import stored
 
+MAX_WORDS = 600_000  # known to a worker, in about 150 MB
 MANIFEST = "path string, task int, number int, n_documents long, n_tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 STARTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32())]))
@@ -138,7 +139,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_token: i
     tokens in all files before.
     """
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, task = word_tokens(tokenizer_file), TaskContext.get().partitionId()
+        tokens, task = word_tokens(tokenizer_file, MAX_WORDS), TaskContext.get().partitionId()
         dtype = np.dtype("<u2" if max(tokens.tokenizer.get_vocab_size(), end_token + 1) <= 1 << 16 else "<u4")
         end = end_token.to_bytes(4, "little")
         out, number = None, 0
