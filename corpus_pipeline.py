@@ -14,8 +14,10 @@ from marquee.llm.storage import stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text is probably bad."""
+    """Drop documents whose text is probably bad; without labels of both kinds, keep all."""
     model = jobs.quality_model(docs, jobs.table(spark, data_dir, "labels"))
+    if not model.tells_apart:
+        return docs
     scored = quality.score_quality(docs, model)
     return scored.where(scored["score"] >= jobs.QUALITY_THRESHOLD).select(docs.columns)
 
