@@ -124,10 +124,14 @@ _SQL_TYPES = {"int": "INT", "long": "BIGINT", "double": "DOUBLE", "text": "STRIN
               "epoch_millis": "TIMESTAMP_NTZ", "stamp": "TIMESTAMP_NTZ", "unset": "TIMESTAMP_NTZ"}
 
 
+def column_ddl(spec: TableSpec) -> str:
+    """The columns of a table as a ``CREATE TABLE`` statement lists them."""
+    return ", ".join(f"`{c.name}` {_SQL_TYPES[c.kind]}" for c in spec.columns)
+
+
 def table_ddl(spec: TableSpec, location: str, prefix: str = "") -> str:
     """``CREATE TABLE`` statement for a replicated table stored as Parquet at ``location``."""
-    cols = ", ".join(f"`{c.name}` {_SQL_TYPES[c.kind]}" for c in spec.columns)
-    return (f"CREATE TABLE IF NOT EXISTS {prefix}{spec.name} ({cols}) USING parquet "
+    return (f"CREATE TABLE IF NOT EXISTS {prefix}{spec.name} ({column_ddl(spec)}) USING parquet "
             f"LOCATION '{location.rstrip('/')}/{spec.name}'")
 
 

@@ -52,15 +52,19 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
     return records.where(F.col("value").isNotNull())
 
 
+# JSON as the standard has it; a key may come twice in an object.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of record"
+
+
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one valid JSON value.
 
-    The parser stops after the first value and ignores what follows.  Inside
-    an array and inside an object, whatever may follow breaks at least one.
+    The parser stops after the first value and ignores what follows.  So the
+    text is read as the first of two elements, and the second must still be there.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.coalesce(in_array & in_object, F.lit(False))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == _END), F.lit(False))
 
 
 def _table_lookup(target: str = "target") -> Column:

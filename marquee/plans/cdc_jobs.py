@@ -288,6 +288,25 @@ def offset_resume(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("until_offset").isNotNull().alias("from_ledger")))
 
 
+def create_and_reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the typed tables, fill them, empty them and replay the whole log; reports the rows after each step."""
+    from marquee.streaming.tables import CatalogueTables
+
+    location = work_dir(spark, "catalogue")
+    tables = CatalogueTables(spark, location.rsplit("/", 1)[1].replace("-", "_"), location)
+    log = deliveries(spark, data_dir)
+    tables.create()
+    tables.apply(log)
+    filled = tables.counts()
+    tables.empty()
+    reset = tables.counts()
+    tables.create()
+    tables.apply(log)
+    replayed = tables.counts()
+    rows = [(t, len(spark.table(tables.name(t)).columns), filled[t], reset[t], replayed[t]) for t in SPECS]
+    return spark.createDataFrame(rows, "table_name string, column_count int, filled_rows long, reset_rows long, replayed_rows long")
+
+
 def keyed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the tables at the stored offsets, apply the later records, and report where each row comes from.
 
