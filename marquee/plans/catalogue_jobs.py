@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from marquee.operators import catalogue as cat
 from marquee.operators import gclog
 from marquee.operators import keywords as kw
 from marquee.operators.history import rating_history
+from marquee.operators.recommend import recommend
 from marquee.operators.reviews_text import kv_table_scan
 from marquee.plans import cdc_jobs
 from marquee.plans.keyword_jobs import movie_keywords_reviews
-from marquee.session import work_dir
+from marquee.session import stored, work_dir
 from marquee.sources import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.movie_rows(cdc_jobs.upsert_movie_detail(spark, data_dir))
@@ -65,6 +70,15 @@ def movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
                               t["doulist_movie_detail"], t["film_critics"], cat.movie_rows(t["movie_detail"]))
 
 
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten films for every rating user; the held-out error is logged and written next to that of the mean."""
+    found, report = recommend(read_table(spark, data_dir, "short_comments"))
+    for row in stored(report, "recommendation_report").collect():
+        log.info("caution %s: error %.3f on %d held-out ratings; %.3f for the mean", row.caution, row.rmse, row.held_out,
+                 row.mean_rmse)
+    return found
+
+
 def approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments and approximate distinct commenters per movie."""
     return cat.approx_commenters(read_table(spark, data_dir, "short_comments"))
