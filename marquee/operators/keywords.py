@@ -55,8 +55,8 @@ def document_count(docs: DataFrame, doc: list[str]) -> int:
     return docs.select(*doc).distinct().count()
 
 
-def tfidf(tf: DataFrame, n_docs: int, doc: list[str]) -> DataFrame:
-    """Adds ``df`` (documents containing the term) and the smoothed TF-IDF ``score``.
+def tfidf(tf: DataFrame, n_docs: int, doc: list[str], digits: int | None = 6) -> DataFrame:
+    """Adds ``df`` (documents containing the term) and the smoothed TF-IDF ``score``, rounded to ``digits``.
 
     The term counts are stored first, so the texts are tokenized once.  ``df``
     is then an aggregate that is combined before its shuffle and joined back,
@@ -65,8 +65,9 @@ def tfidf(tf: DataFrame, n_docs: int, doc: list[str]) -> DataFrame:
     tf = stored(tf, "term_counts")
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)) + 1
+    score = F.col("tf") * idf
     return (tf.join(df, "term")
-            .select(*doc, "term", "tf", "df", F.round(F.col("tf") * idf, 6).alias("score")))
+            .select(*doc, "term", "tf", "df", (score if digits is None else F.round(score, digits)).alias("score")))
 
 
 def top_k(scored: DataFrame, doc: list[str], k: int = DEFAULT_K) -> DataFrame:

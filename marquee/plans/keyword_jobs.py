@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators import keywords as kw
 from marquee.operators import reviews_text as rt
 from marquee.operators.text import joined_terms, remove_stopwords, stop_list, tokenize
+from marquee.operators.topics import group_films
 from marquee.session import work_dir
 from marquee.sources import read_table
 
@@ -69,6 +70,16 @@ def movie_keywords_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return kw.movie_keywords_from_both(spark, store, comments, user_terms, stop_terms)
 
 
+def film_topics(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """All films in 20 groups by what their reviews and comments talk about, each group with its heaviest terms."""
+    store, comments, user_terms, stop_terms = _tables(
+        spark, data_dir, "review_store", "short_comments", "user_terms", "stop_terms")
+    texts = kw.review_texts(store).select("movieid", "text").unionByName(kw.comment_texts(comments).select("movieid", "text"))
+    counts = kw.term_frequencies(kw.document_terms(spark, texts, ["movieid"], user_terms, stop_terms), ["movieid"])
+    scores = kw.tfidf(counts, kw.document_count(texts, ["movieid"]), ["movieid"], digits=None)
+    return group_films(scores.select("movieid", "term", "score"), k)
+
+
 def write_movie_keywords(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """The whole keyword job: the three variants appended to one Parquet folder in one write."""
     store, comments, user_terms, stop_terms = _tables(
