@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from marquee.operators import catalogue as cat
 from marquee.operators import gclog
 from marquee.operators import keywords as kw
+from marquee.operators.as_of import in_force
+from marquee.operators.baskets import watched_together
 from marquee.operators.history import rating_history
+from marquee.operators.links import film_links, link_scores
 from marquee.operators.recommend import recommend
 from marquee.operators.reviews_text import kv_table_scan
 from marquee.plans import cdc_jobs
@@ -79,6 +82,28 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def films_watched_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules of the kind: who comments on these films also comments on that one."""
+    return watched_together(read_table(spark, data_dir, "short_comments"))
+
+
+def related_film_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films scored by how strongly the catalogue's related titles lead to them."""
+    movies = stored(cat.movie_rows(cdc_jobs.final_table(spark, data_dir, "movie_detail")), "movie_rows")
+    return link_scores(movies, film_links(cat.related_titles(movies)))
+
+
+def rating_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a critic's rating beside the film's site rating in force at that moment."""
+    changes = cdc_jobs.changes_of(spark, data_dir, ["film_critics", "movie_detail"])
+    record = ["topic", "partition", "offset", "timestamp"]
+    critics = changes["film_critics"].select(*record, "id", "movieid", "user_name", "comment_rate")
+    films = changes["movie_detail"].select(*record, "movieid", "site_rate")
+    return (in_force(critics, films, "movieid", "timestamp", ["offset", "partition", "topic"])
+            .select("topic", "partition", "offset", "id", "movieid", "user_name", "comment_rate",
+                    F.col("timestamp").alias("written_at"), "version.site_rate", F.col("version.timestamp").alias("rated_at")))
+
+
 def approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments and approximate distinct commenters per movie."""
     return cat.approx_commenters(read_table(spark, data_dir, "short_comments"))

@@ -140,6 +140,13 @@ def table_changes(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
             .select("partition", "offset", "timestamp", *cdc.typed_columns(SPECS[table])))
 
 
+def changes_of(spark: SparkSession, data_dir: str, tables: list[str]) -> dict[str, DataFrame]:
+    """Every change that each table accepted, typed, with its record's place and ``timestamp``; the log is parsed once."""
+    rows = cdc.candidates(classified(spark, data_dir).where(F.col("target").isin(tables)))
+    kept = stored(once(rows.select(*TPO, "timestamp", "target", "fields")), "changes")
+    return {t: kept.where(F.col("target") == t).select(*TPO, "timestamp", *cdc.typed_columns(SPECS[t])) for t in tables}
+
+
 def upsert_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Write one table's final rows and its rejected records; returns the written table."""
     root = work_dir(spark, f"upsert_{table}")
