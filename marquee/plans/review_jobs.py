@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import reviews as rv
+from marquee.operators.lookup import find_reviews, write_review_lookup
 from marquee.session import work_dir
 from marquee.sources import read_table, topic_file_stream, topic_source_view, topic_table_stream
+from marquee.streaming.bursts import find_bursts
 from marquee.streaming.reviews import ReviewIngest, windowed_counts_stream
 from marquee.streaming.runners import start_stream
 from marquee.streaming.store import latest_rows, read_store, write_batch
@@ -88,6 +90,18 @@ def review_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingest(spark, data_dir).add_missing(spark, found).select("row_key", "movieid", "reviewid", "content", "path")
 
 
+def review_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every review of the crawler's files in the ingested reviews, by film and review id."""
+    path = work_dir(spark, "review_lookup") + "/reviews"
+    write_review_lookup(run_ingest(spark, data_dir).kv_table(spark), path)
+    return find_reviews(spark, path, rv.file_reviews(read_table(spark, data_dir, "review_files")))
+
+
+def review_bursts(spark: SparkSession, data_dir: str, gap: str = "10 minutes", delay: str = "6 hours") -> DataFrame:
+    """Reviews of a film that follow each other within ten minutes, found while the feed is read as a stream."""
+    return find_bursts(spark, _parsed_stream(spark, data_dir), work_dir(spark, "review_bursts"), gap, delay)
+
+
 def batch_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, reviews stored and duration of every micro-batch of the ingest."""
     return run_ingest(spark, data_dir).progress(spark).select("batch_id", "input_rows", "stored_reviews",
