@@ -27,13 +27,18 @@ IP = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 # Phone numbers without a country: 212-555-0147, 020 7946 0958, 02 9876 5432, 01 23 45 67 89.
 NATIONAL = (r"(?:(?:1[ .-])?[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}"
             r"|0[1-9][0-9]{1,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}|0[1-9] [0-9]{4} [0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4})")
-# In this order: e-mail addresses, phone numbers, IP addresses, card numbers, identity numbers, national phone numbers.
+_GROUP = "[0-9A-Fa-f]{1,4}"
+IP6 = rf"(?:(?:{_GROUP}:){{7}}{_GROUP}|{_GROUP}(?::{_GROUP}){{0,5}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)"
+# In this order: e-mail addresses, phone numbers, IP addresses, bank accounts, card numbers, identity numbers, national
+# phone numbers.
 DIRECT = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     r"(?<![\p{N}+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
     r"(?<![0-9])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     r"(?<![0-9])\(0[0-9]{2,4}\) ?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])",
     rf"(?<![0-9.]){IP}(?!\.?[0-9])",
+    rf"(?<![\p{{L}}\p{{N}}:.])(?=[0-9A-Fa-f:]{{6}})(?=[A-Fa-f:]*[0-9]){IP6}(?![\p{{L}}\p{{N}}:])",
+    r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z]{4})?(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?(?![\p{L}\p{N}])",
     r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
     r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     rf"(?=[0-9])(?<![\p{{L}}0-9])(?<![0-9][.,:/-]){NATIONAL}(?![0-9]|[.,:/-][0-9])"))
@@ -74,6 +79,11 @@ GIVEN_NAMES = dict.fromkeys((
     "steven stuart terry theodore thomas timothy tom tyler vincent vladimir walter wayne werner william wolfgang "
     "александр алексей андрей владимир дмитрий иван михаил николай павел сергей").split(), "male")
 
+# A listed name before one of these is part of a place's name.
+PLACES = ("airport avenue bay beach boulevard bridge building castle cathedral church city college county court "
+          "falls garden gardens hall harbour hospital hotel house island islands lake lane museum palace park plaza river "
+          "road school square station street theatre tower university valley").split()
+
 # Sixteen syllables per script, one for each hexadecimal digit, and endings of given names and surnames.
 SYLLABLES = {"latin": "ba de fi go lu ma ne ri so tu va ke lo mi pa re".split(),
              "cyrillic": "ба де фи го лу ма не ри со ту ва ке ло ми па ре".split()}
@@ -96,11 +106,19 @@ def _digits(value: Column) -> Column:
 def direct_entity(value: Column) -> Column:
     """Kind of a found address or number, and the form in which equal ones agree."""
     kind = (F.when(F.contains(value, F.lit("@")), "email").when(value.rlike(f"^{IP}$"), "ip")
-            .when(value.rlike(rf"^(?:[+(]|{NATIONAL}$)"), "phone").otherwise("number"))
-    key = F.when(kind == "email", F.lower(value)).when(kind == "ip", value).otherwise(_digits(value))
+            .when(F.contains(value, F.lit(":")), "ip6").when(value.rlike(rf"^(?:[+(]|{NATIONAL}$)"), "phone").otherwise("number"))
+    key = (F.when(kind.isin("email", "ip6"), F.lower(value)).when(kind == "ip", value).otherwise(_digits(value)))
     return _entity(kind, kind, key)
 
 
+def _is_counter(value: Column) -> Column:
+    """Whether 13 to 19 plain digits fail the check sum of card numbers, as time stamps and article numbers mostly do."""
+    digits = F.split(F.reverse(_digits(value)), "")
+    doubled = F.transform(digits, lambda d, i: d.cast("int") * (1 + i % 2))
+    total = F.aggregate(doubled, F.lit(0), lambda s, n: s + F.when(n > 9, n - 9).otherwise(n))
+    return F.when(value.rlike("^[0-9][0-9 -]{11,}[0-9]$") & F.length(_digits(value)).between(13, 19), total % 10 != 0).otherwise(False)
+
+
 def _gender(name: Column, given_names: Mapping[str, str]) -> Column:
     """Gender of a given name, or null if it is not listed; of a double name, the first part counts."""
     first = F.substring_index(F.lower(name), "-", 1)
@@ -112,30 +130,41 @@ def _name_entity(kind: Column, name: Column) -> Column:
     return _entity(F.lit("name"), kind, F.lower(name))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is read; else each element would do it again."""
+    return F.flatten(F.transform(F.array(value), use))
+
+
 def _addressed(person: Column, given_names: Mapping[str, str]) -> Column:
     """Names behind a form of address: a given name with its gender, if there are two, and a surname."""
-    words = F.split(F.regexp_replace(person, f"^{_TITLES}{_SMALL}", ""), f" {_SMALL}")
+    split = F.split(F.regexp_replace(person, f"^{_TITLES}{_SMALL}", ""), f" {_SMALL}")
     title = F.regexp_extract(person, f"^{_TITLES}", 0)
     gender = F.when(title.rlike(rf"(?:^| )(?:{MALE})(?!\p{{L}})"), "male").when(
         title.rlike(rf"(?:^| )(?:{FEMALE})(?!\p{{L}})"), "female")
-    return F.transform(words, lambda w, i: _name_entity(
-        F.when(i < F.size(words) - 1, F.coalesce(gender, _gender(w, given_names), F.lit("unknown"))).otherwise("surname"), w))
+    return _once(split, lambda words: F.transform(words, lambda w, i: _name_entity(
+        F.when(i < F.size(words) - 1, F.coalesce(gender, _gender(w, given_names), F.lit("unknown"))).otherwise("surname"), w)))
 
 
 def _listed(run: Column, given_names: Mapping[str, str]) -> Column:
     """Names in a run of capitalised words: listed given names that another word follows, and the word behind them."""
-    words = F.split(run, f" {_SMALL}")
-    named = F.transform(words, lambda w, i: _name_entity(
-        F.coalesce(F.when(i < F.size(words) - 1, _gender(w, given_names)),
-                   F.when((i > 0) & _gender(F.get(words, i - 1), given_names).isNotNull(), "surname")), w))
-    return F.filter(named, lambda e: e["kind"].isNotNull())
+    def named(words: Column) -> Column:
+        """The gender of each listed name that a word other than a place follows."""
+        return F.transform(words, lambda w, i: F.when(
+            (i < F.size(words) - 1) & ~F.lower(F.get(words, i + 1)).isin(PLACES), _gender(w, given_names)))
+
+    def found(words: Column, genders: Column) -> Column:
+        kinds = F.transform(genders, lambda g, i: F.coalesce(g, F.when((i > 0) & F.get(genders, i - 1).isNotNull(), "surname")))
+        return F.filter(F.zip_with(kinds, words, _name_entity), lambda e: e["kind"].isNotNull())
+
+    return _once(F.split(run, f" {_SMALL}"), lambda words: _once(named(words), lambda genders: found(words, genders)))
 
 
 def entities(text: str, given_names: Mapping[str, str] = GIVEN_NAMES) -> Column:
     """Distinct entities of a text; null texts have none."""
     value = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<struct<space:string,kind:string,key:string>>")
-    direct = F.when(value.rlike("[0-9@]"), F.transform(_all(value, DIRECT), direct_entity)).otherwise(none)
+    direct = F.when(value.rlike("[0-9@]"), F.transform(
+        F.filter(_all(value, DIRECT), lambda v: ~_is_counter(v)), direct_entity)).otherwise(none)
     addressed = F.when(value.rlike(f"(?:{MALE}|{FEMALE}|{ANYONE})"),
                        F.flatten(F.transform(_all(value, PERSON), lambda p: _addressed(p, given_names)))).otherwise(none)
     listed = F.flatten(F.transform(_all(value, _CAPITALISED_RUN), lambda r: _listed(r, given_names)))
@@ -157,6 +186,7 @@ def candidate(secret: str, attempt: int) -> Column:
     number = F.concat(F.lit("9"), F.substr(digits, F.lit(2), n - 1))
     octets = [F.conv(F.substring(drawn, i, 2), 16, 10) for i in (3, 5, 7)]
     ip = F.concat_ws(".", F.concat(F.lit("24"), F.substring(digits, 1, 1)), *octets)  # a range that is never routed
+    ip6 = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(drawn, i, 4) for i in range(1, 25, 4)])  # for examples only
     domain = F.sha2(F.concat_ws("|", F.lit(secret), F.substring_index(key, "@", -1)), 256)
     email = F.concat(F.translate(F.substring(drawn, 1, 12), "0123456789", "ghijklmnop"), F.lit("@m"),
                      F.substring(domain, 1, 8), F.lit(".example.org"))
@@ -170,7 +200,7 @@ def candidate(secret: str, attempt: int) -> Column:
         return F.initcap(F.concat(*parts, ending))
 
     return (F.when(kind == "phone", phone).when(kind == "number", number).when(kind == "ip", ip)
-            .when(kind == "email", email).when(key.rlike(r"^\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
+            .when(kind == "ip6", ip6).when(kind == "email", email).when(key.rlike(r"^\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
 
 
 def assign_surrogates(found: DataFrame, secret: str, attempts: int = 40) -> DataFrame:
@@ -225,26 +255,29 @@ def replace_personal_data(docs: DataFrame, secret: str, given_names: Mapping[str
     ``given_names`` (in lower case, with "male" or "female") before another
     capitalised word; the names are then replaced wherever they stand in that
     text.  The list goes to every task, so keep it to some thousand names.
+
+    Every row counts as a text of its own, also if ids are null or repeated.
     """
     columns = [c for c in docs.columns if c != "n_entities"]
-    tagged = docs.select(*columns, entities("text", given_names).alias("_entities"))
+    # Detection is the costly part, so its result is kept, with a number for each row.
+    tagged = stored(docs.select(*columns, entities("text", given_names).alias("_entities"),
+                                F.monotonically_increasing_id().alias("_row")), "tagged")
     some = F.size("_entities") > 0
-    mentions = stored(tagged.where(some).select("doc_id", F.explode("_entities").alias("e"))
-                      .select("doc_id", "e.*").groupBy("doc_id", "space", "key").agg(F.min("kind").alias("kind")), "mentions")
+    mentions = stored(tagged.where(some).select("_row", F.explode("_entities").alias("e"))
+                      .select("_row", "e.*").groupBy("_row", "space", "key").agg(F.min("kind").alias("kind")), "mentions")
     surrogates = assign_surrogates(mentions.groupBy("space", "key").agg(F.min("kind").alias("kind")), secret)
-    maps = (mentions.join(surrogates, ["space", "key"])
-            .groupBy(F.col("doc_id").alias("_id"))
+    maps = (mentions.join(surrogates, ["space", "key"]).groupBy("_row")
             .agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "space", "key"), "surrogate"))).alias("_map")))
 
     def direct(value: Column) -> Column:
         entity = direct_entity(value)
         drawn = F.element_at("_map", F.concat_ws(":", entity["space"], entity["key"]))
-        return F.when(entity["kind"].isin("phone", "number"), _in_format(value, drawn)).otherwise(drawn)
+        return F.coalesce(F.when(entity["kind"].isin("phone", "number"), _in_format(value, drawn)).otherwise(drawn), value)
 
     def name(value: Column) -> Column:
         return F.coalesce(F.element_at("_map", F.concat(F.lit("name:"), F.lower(value))), value)
 
-    changed = (tagged.where(some).join(maps, F.col("doc_id").eqNullSafe(F.col("_id")))
+    changed = (tagged.where(some).join(maps, "_row")
                .withColumn("text", _rewrite(F.col("text"), DIRECT, direct))
                .withColumn("text", F.when(F.exists(F.map_keys("_map"), lambda k: F.startswith(k, F.lit("name:"))),
                                           _rewrite(F.col("text"), _CAPITALISED, name)).otherwise(F.col("text"))))
