@@ -69,13 +69,20 @@ def ngrams(host: str, path: str, sizes: Sequence[int] = (3, 4, 5)) -> Column:
     return F.concat(*(grams(whole_host, "host:", n) for n in sizes), *(grams(whole_path, "path:", n) for n in sizes))
 
 
-def train_url_model(labelled: DataFrame, penalty: float = 0.01) -> PipelineModel:
-    """Fit the regression on ``url`` and ``unwanted`` (1 or 0); other labels are ignored."""
-    parts = (labelled.where(F.col("unwanted").isin(0, 1))
-             .select(host_of("url").alias("host"), path_of("url").alias("path"), F.col("unwanted").cast("double"))
-             .select("unwanted", ngrams("host", "path").alias("_ngrams")).coalesce(1))  # one small table, many passes
+def train_url_model(labelled: DataFrame, penalty: float = 0.001) -> PipelineModel:
+    """Fit the regression on ``url`` and ``unwanted`` (1 or 0); other labels are ignored.
+
+    Both classes weigh the same, however many URLs each has, so a score above 0.5
+    means that a URL resembles the unwanted ones more than the others.
+    """
+    known = labelled.where(F.col("unwanted").isin(0, 1))
+    share = known.agg(F.avg("unwanted")).first()[0]
+    weight = F.when(F.col("unwanted") == 1, 0.5 / max(share, 1e-9)).otherwise(0.5 / max(1 - share, 1e-9))
+    parts = (known.select(host_of("url").alias("host"), path_of("url").alias("path"), F.col("unwanted").cast("double"),
+                          weight.alias("_weight"))
+             .select("unwanted", "_weight", ngrams("host", "path").alias("_ngrams")).coalesce(1))  # one small table, many passes
     hashed = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="_ngrams", outputCol="_features")
-    regression = LogisticRegression(featuresCol="_features", labelCol="unwanted", probabilityCol="_probability",
+    regression = LogisticRegression(featuresCol="_features", labelCol="unwanted", weightCol="_weight", probabilityCol="_probability",
                                     rawPredictionCol="_raw", predictionCol="_prediction", regParam=penalty,
                                     standardization=False, maxIter=50)
     return Pipeline(stages=[hashed, regression]).fit(parts)
@@ -102,7 +109,8 @@ def judge_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[tuple[str
     Adds ``host``, ``path``, ``rule`` (null if none fits), ``score`` (the
     model's probability that the URL is unwanted) and ``verdict``.  A rule
     decides where one fits, the model elsewhere.  A null URL, or one without
-    ``://``, has an empty host and path.  Columns with the added names are
+    ``://``, has an empty host and path.  Repeated rows are judged one by one; an
+    empty table gives an empty result.  Columns with the added names are
     replaced; all others pass through.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "score", "verdict")]
