@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.movie_rows(cdc_jobs.upsert_movie_detail(spark, data_dir))
+    return cat.movie_rows(cdc_jobs.final_table(spark, data_dir, "movie_detail"))
 
 
 def top_credited_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def best_worst_films_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogue movie's numbered related titles as rows."""
-    return cat.related_titles(cdc_jobs.upsert_movie_detail(spark, data_dir))
+    return cat.related_titles(cdc_jobs.final_table(spark, data_dir, "movie_detail"))
 
 
 def doulist_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def doulist_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paid_reviewer_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewers whose ratings deviate consistently from each movie's mean."""
-    return cat.paid_reviewers(cdc_jobs.upsert_film_critics(spark, data_dir))
+    return cat.paid_reviewers(cdc_jobs.final_table(spark, data_dir, "film_critics"))
 
 
 def movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def lookup_list(spark: SparkSession, path: str, url: str) -> DataFrame:
 def covering_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the list lookup table clustered by URL and returns its rows."""
     path = work_dir(spark, "covering_lookup") + "/doulist_url_index"
-    write_list_lookup(cdc_jobs.upsert_doulist_movie_detail(spark, data_dir), path)
+    write_list_lookup(cdc_jobs.final_table(spark, data_dir, "doulist_movie_detail"), path)
     return spark.read.parquet(path)
 
 

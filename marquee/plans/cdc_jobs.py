@@ -15,16 +15,12 @@ from marquee.catalog import SPECS
 from marquee.functions import fill_null_defaults, split_topic_partition
 from marquee.operators import cdc
 from marquee.session import stored, work_dir
-from marquee.sources import read_table, read_topic_log, topic_source_view
+from marquee.sources import read_table, topic_source_view, topic_table_stream
 
 CHANGE_TOPICS = "change_records"
 TPO = ["topic", "partition", "offset"]
 
 
-def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_log(spark, data_dir, CHANGE_TOPICS)
-
-
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change topics as delivered; a record that was sent again is there twice."""
     return read_table(spark, data_dir, CHANGE_TOPICS)
@@ -41,8 +37,12 @@ def classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change topics with key and value decoded as text, each record once."""
-    return topic_source_view(change_log(spark, data_dir))
+    """Subscribe to the change topics from the earliest offset; key and value are decoded as text, each record once."""
+    root = work_dir(spark, "cdc_topic_source")
+    (topic_source_view(topic_table_stream(spark, data_dir, CHANGE_TOPICS)).writeStream.format("parquet")
+     .option("path", f"{root}/records").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+     .start().awaitTermination())
+    return once(spark.read.parquet(f"{root}/records"))
 
 
 def cdc_table_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +245,6 @@ def run_replication(spark: SparkSession, data_dir: str, seed_ledger: DataFrame |
 
     With the ``root`` of an earlier run, the query goes on with its tables.
     """
-    from marquee.sources import topic_table_stream
     from marquee.streaming.cdc import CdcReplication
     from marquee.streaming.runners import start_stream
 
