@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 2  # of all hashes; with less, texts of a few dozen words keep too few to compare
 _LOWEST = -(1 << 63)
 
 
@@ -74,7 +74,10 @@ def with_next(docs: DataFrame, key: str, columns: list[str], blocks: int) -> Dat
     """
     bounds = docs.agg(F.percentile_approx(key, [i / blocks for i in range(1, blocks)], 100 * blocks)).first()[0] or []
     limits = F.lit(sorted(set(bounds))) if bounds else F.array().cast("array<long>")
-    place = F.size(F.filter(limits, lambda b: b < F.col(key))) if bounds else F.lit(0)
+    # The number of bounds below the key, by steps of halving size.
+    n, steps = len(set(bounds)), [1 << b for b in reversed(range(len(bounds).bit_length()))]
+    place = F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(
+        (at + step <= n) & (F.get(limits, at + step - 1) < F.col(key)), at + step).otherwise(at)) if bounds else F.lit(0)
     block = F.when(F.col(key).isNull(), F.lit(0)).otherwise(place)
     heads = docs.select(key, block.alias("block")).groupBy("block").agg(F.max(key).alias("head")).orderBy("block").collect()
     if not heads:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (fingerprints, lexical_search, licenses, mixing, near_dedup, neighbours, packing, pii, quality, secrets,
+from marquee.llm import (lexical_search, licenses, mixing, near_dedup, neighbours, packing, pii, quality, secrets,
                          token_files, url_filter)
 from marquee.session import work_dir
 
@@ -71,28 +71,6 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(table(spark, data_dir, "documents"), words=3, percent=85)
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document and of an edited copy of it.
-
-    The copy ends with the start of the next document instead of its own last
-    third.  How alike the fingerprints are shows how they react to such an edit.
-    """
-    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sketched = fingerprints.with_sketch(docs, "text", "sketch")
-    paired = fingerprints.with_next(sketched, "doc_id", ["text", "sketch"], blocks)
-    n = F.length("text")
-    cut = F.floor(n / 3).cast("int")
-    edited = paired.select("doc_id", n.cast("long").alias("n_chars"), "sketch", F.col("next.sketch").alias("next_sketch"),
-                           F.concat(F.substr(F.col("text"), F.lit(1), n - cut), F.substr(F.col("next.text"), F.lit(1), cut)).alias("edited"))
-    return fingerprints.with_sketch(edited, "edited", "edited_sketch").select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text("sketch").alias("fingerprint"),
-        fingerprints.as_text("edited_sketch").alias("edited_fingerprint"),
-        fingerprints.likeness("sketch", "edited_sketch").alias("near_edited"),
-        fingerprints.likeness("sketch", "next_sketch").alias("near_next"))
-
-
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
