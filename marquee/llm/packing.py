@@ -138,7 +138,7 @@ def assign(lengths: list[int], sequence_tokens: int, cost_scale: float) -> Itera
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_token: int, sequence_tokens: int = 4096,
-                   block_tokens: int = 1 << 22, cost_scale: float = 4096.0) -> DataFrame:
+                   block_tokens: int = 1 << 22, cost_scale: float = 4096.0, known_words: int = 600_000) -> DataFrame:
     """Pack whole texts into sequences of at most ``sequence_tokens`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Every
@@ -150,6 +150,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_token: int, sequenc
     how many tokens it holds, the CRC-32 of its ids, its document's length,
     and its place in a sequence.  ``sequence_tokens`` of the result is the
     length of that sequence: the full length or a smaller power of two.
+
+    Each Python worker remembers the ids of up to ``known_words`` words, which
+    takes about 150 MB for the default; with fewer, rare words are tokenized again.
     """
     end = end_token.to_bytes(4, "little")
 
@@ -164,7 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_token: int, sequenc
         return out
 
     def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = word_tokens(tokenizer_file)
+        tokens = word_tokens(tokenizer_file, known_words)
         sequence = TaskContext.get().partitionId() << 40
         block, held = [], 0
         for batch in batches:
