@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack tokenized documents into training sequences."""
-    return packing.pack_documents(docs, packing.default_tokenizer(), jobs.END_OF_DOCUMENT)
+    """Pack tokenized documents into training sequences; workers keep few words, as they also serve the other stages."""
+    return packing.pack_documents(docs, packing.default_tokenizer(), jobs.END_OF_DOCUMENT, known_words=200_000)
 
 
 STAGES = [
