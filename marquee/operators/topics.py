@@ -64,8 +64,10 @@ def group_films(scores: DataFrame, k: int = 20, n_terms: int = 10, seeds: tuple[
     vectors = stored(_sparse(weights), "film_vectors")
     if vectors.isEmpty():
         return scores.sparkSession.createDataFrame([], "movieid string, topic int, terms array<string>")
-    if vectors.select("same").distinct().count() > 1:
-        models = [KMeans(k=k, maxIter=50, tol=1e-6, seed=seed).fit(vectors) for seed in seeds]
+    different = vectors.select("same").distinct().count()
+    if min(k, different) > 1:
+        # Only the solver for single rows copes with a start that finds fewer centres than asked for.
+        models = [KMeans(k=min(k, different), maxIter=50, tol=1e-6, seed=seed, solver="row").fit(vectors) for seed in seeds]
         best = min(models, key=lambda m: m.summary.trainingCost)
         assigned = best.transform(vectors).select("movieid", "same", F.col("prediction").alias("topic"))
     else:

@@ -44,3 +44,11 @@ def test_small_tables(spark):
     one = group_films(spark.createDataFrame(rows[:2], SCHEMA), k=3).collect()
     assert [r.terms for r in one] == [["x"], ["x"]]
     assert group_films(spark.createDataFrame([], SCHEMA), k=3).count() == 0
+
+
+def test_fewer_films_than_topics(spark):
+    draw = random.Random(2)
+    rows = [(f"f{f}", f"t{t}", draw.uniform(1, 9)) for f in range(9) for t in range(40) if draw.random() < 0.8]
+    for k in (20, 9, 8):
+        got = group_films(spark.createDataFrame(rows, SCHEMA), k=k).collect()
+        assert len(got) == 9 and len({r.topic for r in got}) == min(k, 9) and max(r.topic for r in got) < k
