@@ -1,7 +1,8 @@
 """Secret scan: candidate patterns, and a random forest that removes false positives.
 
 Patterns find everything that may be a credential: values assigned to telling
-names, known key prefixes, key blocks, and long mixed strings.  Most such
+names, passwords in connection strings, known key prefixes, web tokens, key
+blocks, and long mixed strings.  Most such
 strings are harmless, such as checksums, identifiers or placeholders.  The
 forest judges each candidate by its length and alphabet, how likely its
 character transitions are in ordinary words, how much of it consists of
@@ -26,15 +27,17 @@ from marquee.llm.forest import Forest
 MASK = "<SECRET>"
 
 _NAMES = r"(?:api[_-]?key|access[_-]?key|secret|token|passw(?:or)?d|pwd|credential|auth|private[_-]?key)"
-# Kinds of candidates; the group named "value" is what would be masked.
+# Kinds of candidates; a group named "value" or "login" is what would be masked, else the whole match.
 CANDIDATES = re.compile(
     r"-----BEGIN (?P<block>[A-Z ]*PRIVATE KEY)-----[\s\S]*?(?:-----END (?P=block)-----|\Z)"
     r"|(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abps]-[A-Za-z0-9-]{10,})(?![A-Za-z0-9])"
+    r"|(?<![A-Za-z0-9])eyJ[A-Za-z0-9_-]{8,}(?:\.[A-Za-z0-9_-]{4,}){1,2}"
+    r"|(?<=://)[^\s/:@\"'<>]{0,64}:(?P<login>[^\s/@\"'<>]{4,128})@(?=[A-Za-z0-9\[])"
     r"|(?i:" + _NAMES + r")[\"']?\s{0,3}(?:=|:|=>|:=)\s{0,3}[\"']?(?P<value>[^\s\"'<>,;]{6,})"
     r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
 # Every candidate has a digit or one of these, in any case; both are found faster than the pattern itself.
 _HINTS = ("private key", "akia", "xox", "gho_", "ghp_", "ghs_", "ghu_", "key", "secret", "token", "passw", "pwd",
-          "credential", "auth")
+          "credential", "auth", "://")
 _DIGIT = re.compile(r"[0-9]")
 
 _WORDS = ("about account address after again also been before below between build cache change check client code "
@@ -47,7 +50,7 @@ _WORDS = ("about account address after again also been before below between buil
           "that their then there these this time title token true type update url user value version view when "
           "where which will with word work write your").split()
 _SAFE_BEFORE = re.compile(r"(?i)(sha-?\d*|md5|checksum|digest|commit|revision|hash|uuid|integrity|etag|build|id)\W*$")
-_NAMED_BEFORE = re.compile(r"(?i)" + _NAMES + r"[\"']?\W*$")
+_NAMED_BEFORE = re.compile(r"(?i)" + _NAMES + r"[\"']?\W*$|://[^\s/:@]*:$")
 _SAMPLE_PATH = re.compile(r"(?i)test|example|sample|fixture|mock|docs?/|lock")
 
 
@@ -74,7 +77,7 @@ def features(value: str, before: str, path: str | None) -> tuple[float, ...]:
             sum(not c.isalnum() for c in value) / n, float(all(c in "0123456789abcdef-" for c in low)),
             float(bool(_SAFE_BEFORE.search(before))), float(bool(_NAMED_BEFORE.search(before))),
             float(bool(_SAMPLE_PATH.search(path or ""))), len(counts) / min(n, 64),
-            float(value.startswith(("AKIA", "gh", "xox", "-----BEGIN"))))
+            float(value.startswith(("AKIA", "gh", "xox", "eyJ", "-----BEGIN"))))
 
 
 def labelled_findings(seed: int = 0, each: int = 60) -> list[tuple[str, str, str, int]]:
@@ -119,6 +122,13 @@ def labelled_findings(seed: int = 0, each: int = 60) -> list[tuple[str, str, str
             ("your_" + words("_"), rng.choice(named), path, 0), ("${" + words("_").upper() + "}", rng.choice(named), path, 0),
             (draw(mixed, 20, 40), rng.choice(named), "tests/fixtures/" + rng.choice(_WORDS), 0),
             (rng.choice(_WORDS), rng.choice(named), path, 0)]
+    for _ in range(each // 2):
+        path, login = rng.choice(paths), rng.choice(["postgres", "mysql", "amqp", "https", "redis"]) + "://" + rng.choice(["app:", "admin:", ":"])
+        rows += [
+            (draw(mixed + "!$%&*", 8, 24), login, path, 1), (draw(letters, 9, 16), login, path, 1),
+            ("eyJ" + ".".join(draw(mixed + "_-", 16, 60) for _ in range(3)), rng.choice(plain + named + ["Bearer "]), path, 1),
+            (rng.choice(["password", "pass", "secret", "passwd"]), login, path, 0), (words("_"), login, path, 0),
+            ("${" + words("_").upper() + "}", login, path, 0)]
     return rows
 
 
@@ -139,7 +149,7 @@ def find_secrets(text: str | None, path: str | None, forest: Forest, least: floa
         return 0, []
     kept, seen = [], 0
     for m in CANDIDATES.finditer(text):
-        start, end = m.span("value") if m["value"] else m.span()
+        start, end = m.span("value" if m["value"] else "login" if m["login"] else 0)
         seen += 1
         score = forest.score(features(text[start:end], text[max(0, start - 24):start], path))
         if score >= least:
