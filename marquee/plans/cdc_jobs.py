@@ -15,7 +15,7 @@ from marquee.catalog import SPECS
 from marquee.functions import fill_null_defaults, split_topic_partition
 from marquee.operators import cdc
 from marquee.session import stored, work_dir
-from marquee.sources import read_table, topic_source_view, topic_table_stream
+from marquee.sources import read_table, topic_file_stream, topic_source_view, topic_table_stream
 
 CHANGE_TOPICS = "change_records"
 TPO = ["topic", "partition", "offset"]
@@ -271,12 +271,15 @@ def rate_limited_ingest(spark: SparkSession, data_dir: str, cap: int = 80 * 6,
                         interval_seconds: float = 6.0) -> DataFrame:
     """Consume the change topics in 6-second batches of at most ``cap`` offsets per partition."""
     from marquee.streaming.cdc import CdcReplication
-    from marquee.streaming.runners import replay_log
+    from marquee.streaming.runners import start_stream, stop_gracefully, write_offset_ranges
 
     root = work_dir(spark, "rate_limited_ingest")
     job = CdcReplication(spark, f"{root}/state")
     log = spark.read.parquet(f"{data_dir.rstrip('/')}/{CHANGE_TOPICS}.parquet")
-    replay_log(spark, log, job, cap=cap, interval_seconds=interval_seconds)
+    source = topic_file_stream(spark, write_offset_ranges(log, f"{root}/log", cap), max_files_per_trigger=1)
+    query = start_stream(source, job, f"{root}/checkpoint", processing_time=f"{interval_seconds} seconds")
+    query.processAllAvailable()
+    stop_gracefully(query)
     return job.progress(spark).select("batch_id", "topic", "partition", "records", "first_offset",
                                       "last_offset")
 

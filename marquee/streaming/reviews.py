@@ -80,8 +80,7 @@ class ReviewIngest:
     def own_batch_id(self, spark: SparkSession, checkpoint: str, stream_batch_id: int) -> int:
         return batch_number(read_store(spark, f"{self.root}/progress"), checkpoint, stream_batch_id)
 
-    def process_batch(self, batch: DataFrame, batch_id: int, range_ends: DataFrame | None = None,
-                      origin: tuple[str, int] = (None, None)) -> None:
+    def process_batch(self, batch: DataFrame, batch_id: int, origin: tuple[str, int] = (None, None)) -> None:
         began = time.monotonic()
         spark = batch.sparkSession
         records = unread_records(batch, self.committed_offsets(spark), read_store(spark, f"{self.root}/seen"),
@@ -89,7 +88,7 @@ class ReviewIngest:
         try:
             input_rows = records.count()
             if input_rows == 0:
-                self._commit(spark, batch_id, 0, 0, began, origin, range_ends)
+                self._commit(spark, batch_id, 0, 0, began, origin, None)
                 return
             parsed = rv.parse_feed(records, self.fmt).persist()
             good = rv.accepted(parsed)
@@ -105,8 +104,7 @@ class ReviewIngest:
             rejected = parsed.where(F.col("reason").isNotNull())
             write_batch(rejected.select("partition", "offset", "pos", "reason", "piece"),
                         f"{self.root}/rejected", batch_id)
-            ends = range_ends if range_ends is not None else records.groupBy("topic", "partition") \
-                .agg((F.max("offset") + 1).alias("until_offset"))
+            ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("until_offset"))
             write_batch(records.select("topic", "partition", "offset"), f"{self.root}/seen", batch_id)
             self._commit(spark, batch_id, input_rows, accepted, began, origin, ends)
             parsed.unpersist()

@@ -13,12 +13,19 @@ from marquee.operators import cdc
 from marquee.plans import cdc_jobs
 from marquee.sources import topic_file_stream
 from marquee.streaming.cdc import CdcReplication
-from marquee.streaming.runners import replay_log, start_stream
+from marquee.streaming.runners import start_stream, write_offset_ranges
 
 SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
 TOPIC = "srv.catalog.{}"
 
 
+def feed(spark, log, job, cap=100):
+    """Stream a log into a job, at most ``cap`` offsets of every topic-partition a batch."""
+    root = tempfile.mkdtemp(prefix="feed-")
+    source = topic_file_stream(spark, write_offset_ranges(log, root, cap), max_files_per_trigger=1)
+    start_stream(source, job, f"{root}/checkpoint", available_now=True).awaitTermination()
+
+
 def flat(table, payload, name=None):
     name = name if name is not None else f"srv.catalog.{table}.Value"
     return json.dumps({"schema": {"type": "struct", "name": name}, "payload": payload}).encode()
@@ -125,7 +132,7 @@ def test_stream_in_several_files_equals_batch_and_survives_restart(spark):
 
     one = tempfile.mkdtemp(prefix="cdc-")
     whole = CdcReplication(spark, f"{one}/state")
-    replay_log(spark, records_df(spark), whole, cap=2)
+    feed(spark, records_df(spark), whole, cap=2)
     assert _state(whole, spark) == streamed
     assert whole.rejects(spark).count() == job.rejects(spark).count() == 7
 
@@ -142,13 +149,14 @@ def test_replayed_batch_changes_nothing(spark):
     assert ledger[TOPIC.format("tbl") + "-0"] == 10
 
 
-def test_capped_replay_respects_cap(spark):
+def test_capped_stream_reads_ranges_in_order(spark):
     root = tempfile.mkdtemp(prefix="cdc-")
     job = CdcReplication(spark, f"{root}/state")
-    replay_log(spark, records_df(spark), job, cap=3)
+    feed(spark, records_df(spark), job, cap=3)
     progress = job.progress(spark).collect()
     assert max(r.records for r in progress) <= 3
-    assert sum(r.records for r in progress if r.topic.endswith(".tbl")) == 10
+    tbl = sorted((r.batch_id, r.first_offset, r.last_offset) for r in progress if r.topic.endswith(".tbl"))
+    assert tbl == [(0, 0, 2), (1, 3, 5), (2, 6, 8), (3, 9, 9)]
 
 
 def test_batch_queries_on_the_stored_log(spark, tiny):
@@ -164,13 +172,13 @@ def test_batch_queries_on_the_stored_log(spark, tiny):
 def test_compaction_keeps_the_state_and_later_batches_apply(spark):
     root = tempfile.mkdtemp(prefix="cdc-")
     job = CdcReplication(spark, f"{root}/state")
-    replay_log(spark, records_df(spark, RECORDS[:8]), job, cap=4)
+    feed(spark, records_df(spark, RECORDS[:8]), job, cap=4)
     before = _state(job, spark)
     job.compact(spark)
     assert _state(job, spark) == before
-    replay_log(spark, records_df(spark), job, cap=4)
+    feed(spark, records_df(spark), job, cap=4)
     fresh = CdcReplication(spark, tempfile.mkdtemp(prefix="cdc-") + "/state")
-    replay_log(spark, records_df(spark), fresh)
+    feed(spark, records_df(spark), fresh)
     assert _state(job, spark) == _state(fresh, spark)
 
 
@@ -188,7 +196,7 @@ def test_stream_reads_folder_tables_in_any_order_and_new_checkpoints_add(spark):
         start_stream(source, job, f"{root}/{checkpoint}", available_now=True).awaitTermination()
         job = CdcReplication(spark, f"{root}/state")
     whole = CdcReplication(spark, tempfile.mkdtemp(prefix="cdc-") + "/state")
-    replay_log(spark, records_df(spark), whole)
+    feed(spark, records_df(spark), whole)
     assert _state(job, spark) == _state(whole, spark)
     assert job.progress(spark).agg(F.sum("records")).first()[0] == whole.progress(spark).agg(F.sum("records")).first()[0]
 
@@ -197,7 +205,7 @@ def test_seeded_offsets_stay_in_the_ledger(spark):
     root = tempfile.mkdtemp(prefix="cdc-")
     seed = spark.createDataFrame([(TOPIC.format("tbl"), 7, 40)], "topic string, partition int, until_offset long")
     job = CdcReplication(spark, f"{root}/state", seed_ledger=seed)
-    replay_log(spark, records_df(spark), job)
+    feed(spark, records_df(spark), job)
     ledger = {r.topic_partition: r.until_offset for r in CdcReplication(spark, f"{root}/state").ledger(spark).collect()}
     assert ledger[TOPIC.format("tbl") + "-7"] == 40 and ledger[TOPIC.format("tbl") + "-0"] == 10
 

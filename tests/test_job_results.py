@@ -13,8 +13,7 @@ from marquee.operators.catalogue import keywords_vs_tags
 from marquee.plans import catalogue_jobs, cdc_jobs, keyword_jobs, review_jobs
 from marquee.sources import read_table
 from marquee.streaming.reviews import ReviewIngest
-from marquee.streaming.runners import replay_log
-from tests.test_cdc import flat, records_df
+from tests.test_cdc import feed, flat, records_df
 from tests.test_keywords import _brute_keywords, _lookups, brute_terms
 from tests.test_reviews_and_functions import feed_df, piece
 
@@ -22,10 +21,11 @@ from tests.test_reviews_and_functions import feed_df, piece
 def test_batches_without_records_count_and_keep_their_offsets(spark):
     log = feed_df(spark, [piece("1234567", str(i), f"made-up text {i} " * 9) for i in range(6)]).where("offset not in (2, 3)")
     root = tempfile.mkdtemp(prefix="ingest-")
-    replay_log(spark, log, ReviewIngest(spark, root), cap=2, max_batches=2)
+    for _ in range(2):  # the second stream brings nothing new
+        feed(spark, log.where("offset < 4"), ReviewIngest(spark, root))
     job = ReviewIngest(spark, root)
-    assert job.offsets.get("feed", 0) == 4 and job.next_batch_id(spark) == 2
-    replay_log(spark, log, job, cap=2)
+    assert job.offsets.get("feed", 0) == 2 and job.next_batch_id(spark) == 2
+    feed(spark, log, job)
     rows = job.progress(spark).orderBy("batch_id").collect()
     assert [(r.batch_id, r.input_rows, r.stored_reviews) for r in rows] == [(0, 2, 2), (1, 0, 0), (2, 2, 2)]
 

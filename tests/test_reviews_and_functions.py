@@ -140,15 +140,15 @@ def test_comment_date_percentiles_within_error(spark, odd):
 
 def test_ingest_compaction_and_restart(spark):
     from marquee.streaming.reviews import ReviewIngest
-    from marquee.streaming.runners import replay_log
+    from tests.test_cdc import feed
     msgs = [piece("1234567", str(i % 3), f"text {i} " * 12) for i in range(7)]
     log = feed_df(spark, msgs)
     root = tempfile.mkdtemp(prefix="ingest-")
     job = ReviewIngest(spark, root)
-    replay_log(spark, log, job, cap=2, max_batches=2)
+    feed(spark, log.where("offset < 4"), job, cap=2)
     job.compact(spark)
     job = ReviewIngest(spark, root)
-    replay_log(spark, log, job, cap=2)
+    feed(spark, log, job, cap=2)
     table = {r.row_key: r.content for r in job.kv_table(spark).collect()}
     assert table == {"1234567-0": ("text 6 " * 12).strip(), "1234567-1": ("text 4 " * 12).strip(),
                      "1234567-2": ("text 5 " * 12).strip()}
