@@ -3,6 +3,7 @@
 import json
 import os
 import tempfile
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from marquee.catalog import SPECS
 from marquee.operators import cdc
 from marquee.plans import cdc_jobs
 from marquee.sources import topic_file_stream
+from marquee.streaming import store
 from marquee.streaming.cdc import CdcReplication
 from marquee.streaming.runners import start_stream, write_offset_ranges
 
@@ -220,3 +222,12 @@ def test_json_validity(spark):
 def test_starting_offsets_list_every_partition():
     from marquee.sources import kafka_starting_offsets
     assert kafka_starting_offsets([("a", 0, 5), ("gone", 0, 1)], {"a": 2, "b": 1}) == '{"a": {"0": 5, "1": -2}, "b": {"0": -2}}'
+
+
+def test_stores_of_a_batch_are_written_at_the_same_time(spark, monkeypatch):
+    together = threading.Barrier(3, timeout=60)  # passes only if three writes are under way at once
+    write = store.write_batch
+    monkeypatch.setattr(store, "write_batch", lambda *args: (together.wait(), write(*args)))
+    root = tempfile.mkdtemp(prefix="stores-")
+    store.write_batches(spark, [(spark.range(n), f"{root}/{n}") for n in (1, 2, 3)], 0)
+    assert [spark.read.parquet(f"{root}/{n}").count() for n in (1, 2, 3)] == [1, 2, 3]
