@@ -11,15 +11,18 @@ Tokenizing rules (per text, never across two texts):
 * everything else separates terms, and terms shorter than two characters
   are dropped.
 
-Runs are found and segmented inside an Arrow-batched pandas UDF: the greedy
-scan is sequential within a run, which Spark's built-in expressions cannot
-express without quadratic array copies.  The dictionary travels as a
-broadcast variable after a size check.
+Runs are found and segmented inside an Arrow UDF: the greedy scan is
+sequential within a run, which Spark's built-in expressions cannot express
+without quadratic array copies.  A text's terms take many times its own
+memory as Python strings, so a batch is scanned a few texts at a time.  The
+dictionary travels as a broadcast variable after a size check.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,9 @@ from marquee.session import SMALL_TABLE_ROWS
 _RUNS = regex.compile(r"(\p{Han}+)|([\p{L}--\p{Han}]+)", regex.V1)
 
 MIN_TERM_CHARS = 2
+_TERMS = pa.list_(pa.string())
+# Texts whose terms a task holds as Python strings at once.
+TEXTS_AT_ONCE = 64
 # Largest user dictionary shipped to every task.
 MAX_DICTIONARY_TERMS = 2_000_000
 
@@ -102,19 +108,28 @@ def _broadcast_dictionary(spark: SparkSession, terms: DataFrame | None):
     return spark.sparkContext.broadcast((words, longest))
 
 
+def scan_in_slices(columns: tuple[pa.Array, ...], scan: Callable[..., list], result: pa.DataType) -> Iterator[pa.Array]:
+    """``scan`` of every row of a batch (NULL text gives an empty list), ``TEXTS_AT_ONCE`` rows an array."""
+    for start in range(0, len(columns[0]), TEXTS_AT_ONCE):
+        rows = zip(*[c.slice(start, TEXTS_AT_ONCE).to_pylist() for c in columns])
+        yield pa.array([scan(*row) if row[0] is not None else [] for row in rows], result)
+
+
 def term_array(spark: SparkSession, text: Column, user_terms: DataFrame | None = None) -> Column:
     """Array of the terms of ``text`` with a broadcast dictionary (NULL text gives an empty array)."""
     terms = dictionary_terms(user_terms) if user_terms is not None else None
     shared = _broadcast_dictionary(spark, terms)
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def terms_of(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def terms_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, longest = shared.value
-        return texts.map(lambda t: segment(t, words, longest) if isinstance(t, str) else [])
+        for texts in batches:
+            yield from scan_in_slices((texts,), lambda t: segment(t, words, longest), _TERMS)
 
     return terms_of(text)
 
 
+_SUBSTRINGS = pa.list_(pa.struct([("pos", pa.int32()), ("size", pa.int32()), ("sub", pa.string())]))
 _CANDIDATES = T.ArrayType(T.StructType([T.StructField("pos", T.IntegerType()),
                                         T.StructField("size", T.IntegerType()),
                                         T.StructField("sub", T.StringType())]))
@@ -138,20 +153,20 @@ def _tokenize_with_join(spark: SparkSession, texts: DataFrame, terms: DataFrame,
         .withColumn("_tid", F.monotonically_increasing_id()).write.parquet(path)
     stored = spark.read.parquet(path)
 
-    @F.pandas_udf(_CANDIDATES)
-    def candidates(values: pd.Series) -> pd.Series:
-        return values.map(lambda t: [{"pos": p, "size": z, "sub": u} for p, z, u in han_candidates(t, longest)]
-                          if isinstance(t, str) else [])
+    @F.arrow_udf(_CANDIDATES)
+    def candidates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from scan_in_slices((texts,), lambda t: han_candidates(t, longest), _SUBSTRINGS)
 
     cands = stored.select("_tid", F.inline(candidates("_text")))
     hits = (cands.join(terms.withColumnRenamed("term", "sub"), "sub")
             .groupBy("_tid", "pos").agg(F.max("size").alias("size"))
             .groupBy("_tid").agg(F.map_from_entries(F.collect_list(F.struct("pos", "size"))).alias("_hits")))
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def terms_of(values: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([segment_with_matches(t, dict(h) if h is not None else {}) if isinstance(t, str) else []
-                          for t, h in zip(values, found)])
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def terms_of(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            yield from scan_in_slices(columns, lambda t, found: segment_with_matches(t, dict(found or ())), _TERMS)
 
     return (stored.join(hits, "_tid", "left")
             .select(*keep, F.posexplode(terms_of("_text", "_hits")).alias("pos", "term")))

@@ -3,10 +3,11 @@
 import math
 
 import pandas as pd
+import pyarrow as pa
 import regex
 
 from marquee.operators import keywords as kw
-from marquee.operators.text import segment
+from marquee.operators.text import TEXTS_AT_ONCE, scan_in_slices, segment
 from marquee.plans import keyword_jobs
 
 HAN = regex.compile(r"\p{Han}")
@@ -193,3 +194,13 @@ def test_large_dictionary_path_matches_the_broadcast_path(spark, tiny):
     broadcast = tokenize(spark, texts, terms, keep=("row_key",)).collect()
     joined = tokenize(spark, texts, terms, keep=("row_key",), max_broadcast_terms=10).collect()
     assert sorted(map(tuple, joined)) == sorted(map(tuple, broadcast))
+
+
+def test_a_batch_is_tokenized_a_few_texts_at_a_time():
+    texts = [None if i % 7 == 0 else f"电影{i} film night" for i in range(1000)]
+    scanned = []
+    arrays = scan_in_slices((pa.array(texts),), lambda t: scanned.append(t) or segment(t, frozenset(), 0), pa.list_(pa.string()))
+    first = next(arrays)
+    assert len(first) == TEXTS_AT_ONCE and len(scanned) <= TEXTS_AT_ONCE
+    got = first.to_pylist() + [terms for a in arrays for terms in a.to_pylist()]
+    assert got == [[] if t is None else ["电影", "film", "night"] for t in texts]
