@@ -13,6 +13,7 @@ from marquee.functions import (epoch_day_to_date, millis_to_instant, row_key_bui
 from marquee.operators import gclog
 from marquee.operators import reviews as rv
 from marquee.plans import catalogue_jobs
+from marquee.sources.files import read_review_files, write_review_files
 from marquee.sources.logs import read_log_lines
 
 SEP = "---==---"
@@ -165,3 +166,13 @@ def test_value_limits_trim_and_movie_segment(spark):
         trim_control(F.lit(" a \u0085")).alias("text"),
         F.regexp_extract(F.lit("/20240101/reviews/movieid=1291559/part-0.txt"), MOVIE_SEGMENT, 1).alias("movie")).first()
     assert (row.last, row.beyond, row.year_6723, row.text, row.movie) == ("9999-12-31", None, True, "a \u0085", "1291559")
+
+
+def test_a_movie_has_one_review_file(spark):
+    folder = tempfile.mkdtemp(prefix="files-") + "/reviews"
+    rows = [(f"{30000 + i % 40}", f"review {i}") for i in range(400)]
+    write_review_files(spark.createDataFrame(rows, "movieid string, record string").repartition(8), folder)
+    files = [d for d, _, names in os.walk(folder) for n in names if n.startswith("part-")]
+    assert len(files) == 40
+    got = read_review_files(spark, folder).select("movieid", "record").collect()
+    assert sorted(map(tuple, got)) == sorted(rows)
