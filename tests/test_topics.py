@@ -3,15 +3,18 @@
 import random
 from collections import Counter, defaultdict
 
-from marquee.operators.topics import group_films
+import pytest
+
+from marquee.operators.topics import PLACES, group_films
 
 SCHEMA = "movieid string, term string, score double"
 
 
-def test_planted_topics_are_found(spark):
+@pytest.mark.parametrize("places", [PLACES, 128])
+def test_planted_topics_are_found(spark, places):
     draw = random.Random(6)
     rows = [(f"f{s}-{i}", f"s{s}t{t}", draw.uniform(0.5, 9)) for s in range(8) for i in range(50) for t in range(30) if draw.random() < .7]
-    got = group_films(spark.createDataFrame(rows, SCHEMA), k=8).collect()
+    got = group_films(spark.createDataFrame(rows, SCHEMA), k=8, places=places).collect()
     topics, films = defaultdict(Counter), defaultdict(dict)
     for r in got:
         topics[r.topic][r.movieid.split("-")[0]] += 1
