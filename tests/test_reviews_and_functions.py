@@ -13,7 +13,7 @@ from marquee.functions import (epoch_day_to_date, millis_to_instant, row_key_bui
 from marquee.operators import gclog
 from marquee.operators import reviews as rv
 from marquee.plans import catalogue_jobs
-from marquee.sources.files import read_review_files, write_review_files
+from marquee.sources.files import LISTING_TASKS_PER_CORE, read_review_files, review_file_stream, write_review_files
 from marquee.sources.logs import read_log_lines
 
 SEP = "---==---"
@@ -176,3 +176,20 @@ def test_a_movie_has_one_review_file(spark):
     assert len(files) == 40
     got = read_review_files(spark, folder).select("movieid", "record").collect()
     assert sorted(map(tuple, got)) == sorted(rows)
+
+
+def test_many_movie_folders_are_listed_by_a_few_tasks(spark, tmp_path):
+    sc, folder = spark.sparkContext, str(tmp_path / "reviews")
+    rows = [(str(1000000 + i), f"review {i}") for i in range(60)]
+    write_review_files(spark.createDataFrame(rows, "movieid string, record string"), folder)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, group = spark.conf.get(setting), "list review folders"
+    sc.setJobGroup(group, group)
+    try:
+        records = review_file_stream(spark, folder)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup(group)]
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert records.isStreaming and tasks and max(tasks) <= LISTING_TASKS_PER_CORE * sc.defaultParallelism < len(rows)
+    assert spark.conf.get(setting) == before
